@@ -12,19 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence import operators, schemas
+from cadence import operators, schemas, sources
 from cadence.functions import decimal_int
 from cadence.plans import arrivals, loads, lookups, quality, reports, star
 from cadence.session import run_folder
 from cadence.sinks import read_back, write_csv_quoted, write_table
-from cadence.sources import (
-    parse_code_lists,
-    read_table,
-    stage_event_csv,
-    stage_event_log,
-    stage_song_catalog,
-)
-from cadence.sources import file_manifest as build_file_manifest
+from cadence.sources import read_table
 
 # The consolidated CSV as text, in file order.
 CONSOLIDATED_TEXT = schemas._struct(*[(c, schemas.S) for c in lookups.CONSOLIDATED_COLUMNS])
@@ -34,11 +27,11 @@ CONSOLIDATED_TEXT = schemas._struct(*[(c, schemas.S) for c in lookups.CONSOLIDAT
 
 
 def staged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_event_log(read_table(spark, tables_dir, "event_log"))
+    return sources.stage_event_log(read_table(spark, tables_dir, "event_log"))
 
 
 def staged_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_song_catalog(read_table(spark, tables_dir, "song_files"))
+    return sources.stage_song_catalog(read_table(spark, tables_dir, "song_files"))
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,26 +149,26 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- staging and sources ---------------------------------------------------------------
 
 
-def stage_event_log_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed staging rows of the whole event log, written as a staging table and read back."""
     path = run_folder(spark, "stage_event_log") + "/staging_events"
     write_table(staged_events(spark, tables_dir), path)
     return read_back(spark, path, schemas.STAGED_EVENTS)
 
 
-def stage_song_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_song_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed staging rows of the whole song catalog, written and read back."""
     path = run_folder(spark, "stage_song_catalog") + "/staging_songs"
     write_table(staged_songs(spark, tables_dir), path)
     return read_back(spark, path, schemas.STAGED_SONGS)
 
 
-def stage_event_csv_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_event_csv(read_table(spark, tables_dir, "event_csv_rows"))
+def stage_event_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sources.stage_event_csv(read_table(spark, tables_dir, "event_csv_rows"))
 
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_file_manifest(
+    return sources.file_manifest(
         {
             "event_log": read_table(spark, tables_dir, "event_log"),
             "song_files": read_table(spark, tables_dir, "song_files"),
@@ -183,8 +176,8 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_code_lists(read_table(spark, tables_dir, "label_file_lines"))
+def parse_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sources.parse_code_lists(read_table(spark, tables_dir, "label_file_lines"))
 
 
 # ---- keyed play tables -----------------------------------------------------------------
@@ -324,7 +317,7 @@ def arrivals_population_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrivals_by_origin_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arrivals.arrivals_by_origin_country(_dim_arrivals(spark, tables_dir), code_lists(spark, tables_dir))
+    return arrivals.arrivals_by_origin_country(_dim_arrivals(spark, tables_dir), parse_code_lists(spark, tables_dir))
 
 
 def arrivals_by_visa_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,12 +329,12 @@ def arrivals_by_month_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrivals_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arrivals.arrivals_decoded(_arrivals_raw(spark, tables_dir), code_lists(spark, tables_dir))
+    return arrivals.arrivals_decoded(_arrivals_raw(spark, tables_dir), parse_code_lists(spark, tables_dir))
 
 
 def arrivals_code_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid and rejected records, written to separate tables; returns both, read back."""
-    split = arrivals.arrivals_code_split(_arrivals_raw(spark, tables_dir), code_lists(spark, tables_dir))
+    split = arrivals.arrivals_code_split(_arrivals_raw(spark, tables_dir), parse_code_lists(spark, tables_dir))
     root = run_folder(spark, "arrivals_code_split")
     staged = split.checkpoint(eager=True)
     write_table(staged.where(F.col("valid")).drop("valid", "reason"), f"{root}/valid")

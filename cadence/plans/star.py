@@ -215,15 +215,22 @@ def resolve_songs(keyed_plays: DataFrame, songs: DataFrame) -> DataFrame:
     return keyed_plays.join(lookup, cond, "left").select(keyed_plays["*"], lookup["song_id"], lookup["artist_id"])
 
 
-def fact_songplays(play_rows: DataFrame, songs: DataFrame, id_start=0) -> DataFrame:
-    """The default songplay fact (see module docstring)."""
+def fact_songplays(play_rows: DataFrame, songs: DataFrame, id_start=0, numbered: bool = True) -> DataFrame:
+    """The default songplay fact (see module docstring).
+
+    With ``numbered=False`` the ``songplay_id`` column is null: reports that only count
+    plays then skip the range shuffle and checkpoint that numbering needs.
+    """
     resolved = resolve_songs(distinct_plays(play_rows), songs)
     with_time = resolved.select(
         "ts", "user_id", "session_id", "level", "location", "user_agent", "song_id", "artist_id",
         epoch_to_timestamp("ts").alias("start_time"),
     )
-    numbered = surrogate_key(with_time, ["ts", "user_id", "session_id"], "songplay_id", id_start)
-    return _fact_columns(numbered, "ts")
+    if numbered:
+        with_time = surrogate_key(with_time, ["ts", "user_id", "session_id"], "songplay_id", id_start)
+    else:
+        with_time = with_time.withColumn("songplay_id", F.lit(None).cast("long"))
+    return _fact_columns(with_time, "ts")
 
 
 def _fact_columns(df: DataFrame, ms_col: str) -> DataFrame:

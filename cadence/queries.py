@@ -42,6 +42,11 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.fact_songplays(_plays(spark, tables_dir), staged_songs(spark, tables_dir))
 
 
+def _plays_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default fact without surrogate ids, for reports that count plays."""
+    return star.fact_songplays(_plays(spark, tables_dir), staged_songs(spark, tables_dir), numbered=False)
+
+
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     songs = staged_songs(spark, tables_dir)
     return star.songs_with_artists(star.dim_songs(songs), star.dim_artists(songs))
@@ -106,32 +111,32 @@ def songs_with_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plays_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.plays_by_song(_fact(spark, tables_dir), _catalog(spark, tables_dir))
+    return reports.plays_by_song(_plays_fact(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def plays_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.plays_by_agent(_fact(spark, tables_dir))
+    return reports.plays_by_agent(_plays_fact(spark, tables_dir))
 
 
 def plays_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.plays_by_level(_fact(spark, tables_dir))
+    return reports.plays_by_level(_plays_fact(spark, tables_dir))
 
 
 def plays_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.plays_by_location(_fact(spark, tables_dir))
+    return reports.plays_by_location(_plays_fact(spark, tables_dir))
 
 
 def plays_by_hour_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.plays_by_hour_weekday(_fact(spark, tables_dir))
+    return reports.plays_by_hour_weekday(_plays_fact(spark, tables_dir))
 
 
 def plays_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.plays_by_day(_fact(spark, tables_dir))
+    return reports.plays_by_day(_plays_fact(spark, tables_dir))
 
 
 def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     songs = staged_songs(spark, tables_dir)
-    return reports.top_artists(_fact(spark, tables_dir), star.dim_artists(songs))
+    return reports.top_artists(_plays_fact(spark, tables_dir), star.dim_artists(songs))
 
 
 def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,7 +393,7 @@ def nonempty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _plays(spark, tables_dir)
     return operators.nonempty_report(
         {
-            "songplays": _fact(spark, tables_dir),
+            "songplays": _plays_fact(spark, tables_dir),
             "users": star.dim_users_current(p),
             "songs": star.dim_songs(songs),
             "artists": star.dim_artists(songs),

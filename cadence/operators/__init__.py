@@ -3,6 +3,7 @@
 from cadence.operators.keys import surrogate_key
 from cadence.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from cadence.operators.pick import pick_per_key
+from cadence.operators.project import preview, project_positional, project_rename
 from cadence.operators.quality import (
     DataQualityError,
     column_violations,
@@ -21,6 +22,9 @@ __all__ = [
     "insert_ignore",
     "nonempty_report",
     "pick_per_key",
+    "preview",
+    "project_positional",
+    "project_rename",
     "run_gate",
     "surrogate_key",
     "top_k",

@@ -3,12 +3,16 @@
 from cadence.sources.arrivals import read_city_demographics, read_monthly_extracts
 from cadence.sources.code_lists import parse_code_lists
 from cadence.sources.event_csv import read_event_csv, stage_event_csv
-from cadence.sources.event_log import read_event_log, stage_event_log
+from cadence.sources.event_log import read_event_log, read_event_log_month, stage_event_log
+from cadence.sources.staging import cast_to_schema, read_json_paths
 from cadence.sources.manifest import file_manifest
 from cadence.sources.song_catalog import read_song_files, stage_song_catalog
 from cadence.sources.tables import read_table
 
 __all__ = [
+    "cast_to_schema",
+    "read_event_log_month",
+    "read_json_paths",
     "file_manifest",
     "parse_code_lists",
     "read_city_demographics",

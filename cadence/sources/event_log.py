@@ -10,15 +10,16 @@ from cadence.schemas import RAW_EVENT_LOG
 from cadence.sources._files import relative_file_name, without
 
 
-def read_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """Read every ``*.json`` file below ``root`` with the declared raw schema.
+def read_event_log(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
+    """Read every ``*.json`` file below ``root`` with the declared raw schema (or, with
+    ``infer=True``, a schema inferred by an extra pass over the files).
 
     ``file_name`` is the file's path from the root folder's name on
     (``log_data/yyyy/MM/yyyy-MM-dd-events.json``).
     """
+    reader = spark.read if infer else spark.read.schema(without(RAW_EVENT_LOG, "file_name"))
     df = (
-        spark.read.schema(without(RAW_EVENT_LOG, "file_name"))
-        .option("recursiveFileLookup", "true")
+        reader.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .option("mode", "PERMISSIVE")
         .json(root)
@@ -26,6 +27,18 @@ def read_event_log(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("file_name", relative_file_name(root))
 
 
+def read_event_log_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
+    """Read only one month's folder ``root/yyyy/MM`` of the log; ``file_name`` keeps the
+    root folder's name as its first part."""
+    df = (
+        spark.read.schema(without(RAW_EVENT_LOG, "file_name"))
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .json(f"{root.rstrip('/')}/{year:04d}/{month:02d}")
+    )
+    return df.withColumn("file_name", relative_file_name(root))
+
+
 def stage_event_log(raw: DataFrame) -> DataFrame:
     """Typed staging rows, one per raw line, nothing dropped.
 

@@ -91,3 +91,20 @@ def test_top_k_ranks_with_ties_broken(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "k string, n int")
     rows = top_k(df, [F.col("n").desc(), F.col("k")], 3).orderBy("rank").collect()
     assert [(r.rank, r.k) for r in rows] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_positional_projection_and_rename(spark):
+    from cadence.operators import project_positional, project_rename
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], "a int, `b c` int, `d-e` int, f int")
+    assert project_positional(df, [3, 0]).columns == ["f", "a"]
+    assert project_rename(df, {"b c": "bc", "d-e": "de"}).collect()[0] == (2, 3)
+
+
+def test_state_fact_in_sql_equals_dataframe_version(spark):
+    from cadence.plans import arrivals
+
+    a = spark.createDataFrame([(2016, 1, "XY", 1, "B2"), (2016, 1, "XY", 2, "B2"), (2016, 2, "ZZ", 3, "F1")],
+                              "year int, month int, state string, origin_country int, visa_type string")
+    d = spark.createDataFrame([("XY", 10), ("XY", None), ("QQ", 5)], "state_code string, count long")
+    assert sorted(arrivals.fact_state_arrivals_sql(a, d).collect()) == sorted(arrivals.fact_state_arrivals(a, d).collect())

@@ -111,3 +111,25 @@ def test_code_lists_edge_cases(spark):
         ("i94visa", "2"): "Leisure",
         ("i94model", "1"): "Air",
     }
+
+
+def test_cast_to_schema_matches_names_and_nulls_bad_values(spark):
+    from cadence.schemas import USERS
+    from cadence.sources import cast_to_schema
+
+    raw = spark.createDataFrame([("7", "Ann", "x"), ("oops", "Bo", None)], "USERID string, First_Name string, extra string")
+    rows = cast_to_schema(raw, USERS).collect()
+    assert [tuple(r) for r in rows] == [(7, "Ann", None, None, None), (None, "Bo", None, None, None)]
+
+
+def test_json_paths_staging(spark):
+    from cadence.schemas import _struct, I, S
+    from cadence.sources import read_json_paths
+
+    folder = tempfile.mkdtemp(dir="/tmp")
+    # Invented log lines, one of them malformed.
+    _write(os.path.join(folder, "a.json"), '{"userId": "12", "page": "NextSong"}\n{not json\n{"userId": 5, "page": "Home"}\n')
+    target = _struct(("user_id", I), ("page", S))
+    rows = read_json_paths(spark, folder, target, ["$.userId", "$.page"]).collect()
+    assert sorted((r.user_id, r.page) for r in rows if r.page) == [(5, "Home"), (12, "NextSong")]
+    assert len(rows) == 3

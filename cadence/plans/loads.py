@@ -28,6 +28,7 @@ from cadence import schemas
 from cadence.operators import insert_ignore, nonempty_report, run_gate, surrogate_key, upsert_columns
 from cadence.plans import arrivals as arr
 from cadence.plans import lookups, star
+from cadence.session import shared_folder
 from cadence.sinks import publish_version, read_back, write_csv_quoted, write_table
 from cadence.sinks.files import replace_partitions
 from cadence.sources import stage_event_log, stage_song_catalog
@@ -41,6 +42,14 @@ def _root(root: str) -> str:
     return root.rstrip("/")
 
 
+def stage_once(df: DataFrame) -> DataFrame:
+    """Materialize a staged input in the shared checkpoint folder, so that the several
+    tables built from it read the materialized rows instead of parsing the raw files again,
+    and a lost executor recomputes from there rather than from the raw files."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # ---- star schema jobs ------------------------------------------------------------------
 
 
@@ -48,8 +57,8 @@ def lake_star_load(spark: SparkSession, events_raw: DataFrame, songs_raw: DataFr
     """Lake rules: songs by (year, artist_id), artists and users flat, time and songplays by
     (year, month); songplays are plays inner-joined on title and artist name."""
     root = _root(root)
-    songs = stage_song_catalog(songs_raw)
-    plays = star.plays(stage_event_log(events_raw))
+    songs = stage_once(stage_song_catalog(songs_raw))
+    plays = stage_once(star.plays(stage_event_log(events_raw)))
     plan = {
         "songs": (star.dim_songs(songs), ["year", "artist_id"], schemas.SONGS),
         "artists": (star.dim_artists(songs), [], schemas.ARTISTS),
@@ -184,8 +193,8 @@ def upsert_star_load(
     spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
     reset_tables(spark, namespace, f"{root}/initial", ROWSTORE_DDL)
     t = {name: f"{namespace}.{name}" for name in ROWSTORE_DDL}
-    songs = stage_song_catalog(songs_raw)
-    plays = star.plays(stage_event_log(events_raw))
+    songs = stage_once(stage_song_catalog(songs_raw))
+    plays = stage_once(star.plays(stage_event_log(events_raw)))
 
     def merge(name: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
         target = spark.table(t[name])
@@ -215,7 +224,7 @@ def lookup_tables_load(
     play tables, each bucketed on its partition key and sorted on its clustering columns."""
     root = _root(root)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    consolidated = lookups.consolidate_events(csv_raw)
+    consolidated = stage_once(lookups.consolidate_events(csv_raw))
     write_csv_quoted(consolidated.select(*lookups.CONSOLIDATED_COLUMNS), f"{root}/consolidated_events")
     names = lookups.store_keyed_tables(spark, consolidated, namespace, root, buckets)
     written = {"consolidated_events": spark.read.option("header", "true").csv(f"{root}/consolidated_events")}

@@ -29,7 +29,7 @@ from cadence.operators import insert_ignore, nonempty_report, run_gate, surrogat
 from cadence.plans import arrivals as arr
 from cadence.plans import lookups, star
 from cadence.session import shared_folder
-from cadence.sinks import publish_version, read_back, write_csv_quoted, write_table
+from cadence.sinks import create_namespace, publish_version, read_back, write_csv_quoted, write_table
 from cadence.sinks.files import replace_partitions
 from cadence.sources import stage_event_log, stage_song_catalog
 
@@ -86,7 +86,7 @@ WAREHOUSE_DDL = {
 
 def reset_tables(spark: SparkSession, namespace: str, root: str, ddl: Mapping[str, object]) -> None:
     """Create ``namespace`` if absent, then drop and recreate each typed table at ``root/name``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    create_namespace(spark, namespace, root)
     for name, schema in ddl.items():
         full = f"`{namespace}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
@@ -134,7 +134,7 @@ def hourly_star_load(
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
     root = _root(root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    create_namespace(spark, namespace, root)
     write_table(stage_event_log(events_raw), f"{root}/staging_events")
     write_table(stage_song_catalog(songs_raw), f"{root}/staging_songs")
     events = read_back(spark, f"{root}/staging_events", schemas.STAGED_EVENTS)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import pick_per_key
-from cadence.sinks import write_clustered
+from cadence.sinks import create_namespace, write_clustered
 from cadence.sources import stage_event_csv
 
 CONSOLIDATED_COLUMNS = [
@@ -91,7 +91,7 @@ def store_keyed_tables(
 
     Returns the fully qualified table name of each.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    create_namespace(spark, namespace, root)
     builders = {
         "session_item": table_by_session_item,
         "user_session": table_by_user_session,

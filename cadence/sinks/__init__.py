@@ -1,6 +1,7 @@
 """Table writers: replace, append, partition refresh, versioned switch, clustered and CSV."""
 
 from cadence.sinks.files import (
+    create_namespace,
     publish_version,
     read_back,
     write_clustered,
@@ -8,4 +9,4 @@ from cadence.sinks.files import (
     write_table,
 )
 
-__all__ = ["publish_version", "read_back", "write_clustered", "write_csv_quoted", "write_table"]
+__all__ = ["create_namespace", "publish_version", "read_back", "write_clustered", "write_csv_quoted", "write_table"]

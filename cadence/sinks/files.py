@@ -54,6 +54,12 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
 
 
+def create_namespace(spark: SparkSession, namespace: str, root: str) -> None:
+    """Create the database ``namespace`` if absent, with its default location below ``root``
+    (never in the process's working folder)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root.rstrip('/')}/{namespace}.db'")
+
+
 def publish_version(
     spark: SparkSession,
     table: str,

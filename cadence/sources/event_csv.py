@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from cadence.functions import decimal_int, empty_as_null, exp_text_to_long
 from cadence.schemas import RAW_EVENT_CSV
-from cadence.sources._files import relative_file_name, without
+from cadence.sources._files import with_source_name
 
 
 def read_event_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``*.csv`` file below ``folder`` as text (header skipped, ``""`` unescaped).
 
-    Missing values stay empty strings, as the files hold them.
+    Missing values stay empty strings, as the files hold them. A trailing eighteenth
+    column, when present, names the row's source file; otherwise the file's own path does.
     """
     df = (
-        spark.read.schema(without(RAW_EVENT_CSV, "file_name"))
+        spark.read.schema(RAW_EVENT_CSV)
         .option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true")
@@ -27,7 +28,7 @@ def read_event_csv(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .csv(folder)
     )
-    return df.withColumn("file_name", relative_file_name(folder))
+    return with_source_name(df, folder)
 
 
 def stage_event_csv(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import decimal_int, epoch_to_timestamp
 from cadence.schemas import RAW_EVENT_LOG
-from cadence.sources._files import relative_file_name, without
+from cadence.sources._files import with_source_name
 
 
 def read_event_log(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
@@ -15,28 +15,29 @@ def read_event_log(spark: SparkSession, root: str, infer: bool = False) -> DataF
     ``infer=True``, a schema inferred by an extra pass over the files).
 
     ``file_name`` is the file's path from the root folder's name on
-    (``log_data/yyyy/MM/yyyy-MM-dd-events.json``).
+    (``log_data/yyyy/MM/yyyy-MM-dd-events.json``), unless a record names its source file
+    itself (as re-exported logs do).
     """
-    reader = spark.read if infer else spark.read.schema(without(RAW_EVENT_LOG, "file_name"))
+    reader = spark.read if infer else spark.read.schema(RAW_EVENT_LOG)
     df = (
         reader.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .option("mode", "PERMISSIVE")
         .json(root)
     )
-    return df.withColumn("file_name", relative_file_name(root))
+    return with_source_name(df, root)
 
 
 def read_event_log_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
     """Read only one month's folder ``root/yyyy/MM`` of the log; ``file_name`` keeps the
     root folder's name as its first part."""
     df = (
-        spark.read.schema(without(RAW_EVENT_LOG, "file_name"))
+        spark.read.schema(RAW_EVENT_LOG)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .json(f"{root.rstrip('/')}/{year:04d}/{month:02d}")
     )
-    return df.withColumn("file_name", relative_file_name(root))
+    return with_source_name(df, root)
 
 
 def stage_event_log(raw: DataFrame) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.schemas import RAW_SONG_FILE
-from cadence.sources._files import relative_file_name, without
+from cadence.sources._files import with_source_name
 
 
 def read_song_files(spark: SparkSession, root: str, multiline: bool = False) -> DataFrame:
     """Read ``root/*/*/*/*.json`` with the declared raw schema; ``file_name`` is the path
     from the root folder's name on (``song_data/A/B/C/TR....json``)."""
     df = (
-        spark.read.schema(without(RAW_SONG_FILE, "file_name"))
+        spark.read.schema(RAW_SONG_FILE)
         .option("multiLine", str(multiline).lower())
         .json(f"{root.rstrip('/')}/*/*/*/*.json")
     )
-    return df.withColumn("file_name", relative_file_name(root))
+    return with_source_name(df, root)
 
 
 def stage_song_catalog(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import calendar_parts, decimal_int, epoch_day, epoch_to_timestamp
@@ -126,3 +126,28 @@ def session_summary(raw_events: DataFrame) -> DataFrame:
             "distinct_songs",
         )
     )
+
+
+def level_changes_by_month(history: DataFrame) -> DataFrame:
+    """Subscription changes per UTC month: each run of the user history after a user's first
+    run is a change from the previous run's level to its own."""
+    order = Window.partitionBy("user_id").orderBy("valid_from")
+    changes = history.select(
+        "valid_from", F.lag("level").over(order).alias("from_level"), F.col("level").alias("to_level")
+    ).where(F.col("from_level").isNotNull())
+    day = epoch_day(F.unix_millis(F.col("valid_from")))
+    return changes.groupBy(
+        F.year(day).alias("year"), F.month(day).alias("month"), "from_level", "to_level"
+    ).agg(F.count(F.lit(1)).alias("changes"))
+
+
+def artist_reach(fact: DataFrame, artists: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per artist and UTC month, with the artist's name."""
+    monthly = (
+        fact.where(F.col("artist_id").isNotNull())
+        .groupBy("artist_id", "year", "month")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    )
+    return monthly.join(artists.select("artist_id", "name"), "artist_id", "left").select(
+        "artist_id", "name", "year", "month", "plays", "listeners"
+    )

@@ -139,6 +139,15 @@ def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_artists(_plays_fact(spark, tables_dir), star.dim_artists(songs))
 
 
+def level_changes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.level_changes_by_month(star.dim_users_history(_plays(spark, tables_dir)))
+
+
+def artist_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    songs = staged_songs(spark, tables_dir)
+    return reports.artist_reach(_plays_fact(spark, tables_dir), star.dim_artists(songs))
+
+
 def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_users(read_table(spark, tables_dir, "event_log"))
 
@@ -231,6 +240,9 @@ def table_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # Key filters on a bucketed table read only the key's bucket when bucketed scans are not
+    # switched off automatically for plans without joins or aggregates.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     return spark.table(_keyed_tables(spark, tables_dir, f"lookup_{name}")[name])
 
 

@@ -272,7 +272,7 @@ def star_month_backfill(
     month) partitions that receive rows; every other partition keeps its files."""
     plays = star.plays(stage_event_log(month_events_raw))
     fact = star.fact_songplays(plays, stage_song_catalog(songs_raw))
-    replace_partitions(fact, table_path, ["year", "month"])
+    replace_partitions(fact, table_path, ["year", "month"], rebalance=False)
     return fact
 
 
@@ -328,5 +328,5 @@ def songplays_append(spark: SparkSession, table_path: str, batch_fact: DataFrame
     first_id = 0 if start is None else int(start) + 1
     numbered = surrogate_key(new.drop("songplay_id"), keys, "songplay_id", first_id)
     out = numbered.select(*schemas.SONGPLAYS.fieldNames())
-    write_table(out, table_path, "append", ["year", "month"])
+    write_table(out, table_path, "append", ["year", "month"], rebalance=False)
     return read_back(spark, table_path, schemas.SONGPLAYS)

@@ -58,7 +58,7 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default songplay fact, written partitioned by year and month and read back."""
     path = run_folder(spark, "fact_songplays") + "/songplays"
-    write_table(_fact(spark, tables_dir), path, partition_by=["year", "month"])
+    write_table(_fact(spark, tables_dir), path, partition_by=["year", "month"], rebalance=False)
     return read_back(spark, path, schemas.SONGPLAYS)
 
 
@@ -468,7 +468,7 @@ def arrivals_mart_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def published_fact_readback(spark: SparkSession, tables_dir: str, year: int = 2018, month: int = 11) -> DataFrame:
     """Publish the fact partitioned by year and month, then read back one month only."""
     path = run_folder(spark, "published_fact") + "/songplays"
-    write_table(_fact(spark, tables_dir), path, partition_by=["year", "month"])
+    write_table(_fact(spark, tables_dir), path, partition_by=["year", "month"], rebalance=False)
     return read_back(spark, path, schemas.SONGPLAYS).where((F.col("year") == year) & (F.col("month") == month))
 
 
@@ -476,7 +476,7 @@ def star_month_backfill(spark: SparkSession, tables_dir: str, year: int = 2018,
     """Publish the fact, then re-stage one month's log folder and rewrite only the
     partitions its plays fall in. Returns the rows written."""
     path = run_folder(spark, "backfill") + "/songplays"
-    write_table(_fact(spark, tables_dir), path, partition_by=["year", "month"])
+    write_table(_fact(spark, tables_dir), path, partition_by=["year", "month"], rebalance=False)
     folder = loads.month_folder(year, month)
     month_rows = _events_raw(spark, tables_dir).where(F.col("file_name").startswith(folder))
     written = loads.star_month_backfill(spark, month_rows, _songs_raw(spark, tables_dir), path)

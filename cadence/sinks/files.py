@@ -20,15 +20,20 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
+    rebalance: bool = True,
 ) -> str:
     """Write ``df`` to ``path``.
 
+    Partitioned writes are rebalanced on the partition columns unless ``rebalance`` is
+    False, which suits rows already range-partitioned on a key that orders the partition
+    values (a fact numbered in time order writes few files per task without a shuffle).
+
     ``mode='overwrite'`` replaces the table; with partition columns the session's
     ``partitionOverwriteMode`` decides whether only the partitions written are replaced
     (``dynamic``) or the whole table (``static``). ``mode='append'`` adds files and keeps
     existing ones.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     writer = writer_df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -36,9 +41,9 @@ def write_table(
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> str:
     """Overwrite only the partitions that ``df`` has rows for; other partitions are kept."""
-    writer_df = df.hint("rebalance", *partition_by)
+    writer_df = df.hint("rebalance", *partition_by) if rebalance else df
     (
         writer_df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -119,9 +119,15 @@ def write_clustered(
 ) -> str:
     """Store ``df`` as table ``table`` at ``path``: rows grouped into ``buckets`` by the
     partition key and sorted by the clustering columns within each bucket. A filter on a
-    single bucket column then reads only its bucket."""
+    single bucket column then reads only its bucket.
+
+    Rows are first rebalanced on the bucket columns, so each write task holds whole buckets
+    (one file per bucket instead of one per task and bucket) and AQE splits a bucket with a
+    hot key over several tasks. The layouts line up when ``buckets`` equals
+    ``spark.sql.shuffle.partitions``.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *bucket_by).write.mode("overwrite")
         .bucketBy(buckets, *bucket_by)
         .sortBy(*sort_by)
         .option("path", path)

@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from cadence.operators.pick import pick_per_key
 
 
-def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Existing keys keep their row; each new key is added once, from its first batch row."""
+def insert_ignore(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str], batch_unique: bool = False
+) -> DataFrame:
+    """Existing keys keep their row; each new key is added once, from its first batch row.
+
+    ``batch_unique=True`` states that the batch already holds one row per key (a distinct
+    or grouped result), which skips the per-key pick and its shuffle.
+    """
     cols = target.columns
-    first = pick_per_key(batch.select(*cols, *[c for c in order if c not in cols]), keys, order)
+    batch = batch.select(*cols, *[c for c in order if c not in cols])
+    first = batch if batch_unique else pick_per_key(batch, keys, order)
     new = first.join(target.select(*keys), list(keys), "left_anti").select(*cols)
     return target.unionByName(new)
 

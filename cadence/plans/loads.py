@@ -196,9 +196,10 @@ def upsert_star_load(
     songs = stage_once(stage_song_catalog(songs_raw))
     plays = stage_once(star.plays(stage_event_log(events_raw)))
 
-    def merge(name: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
+    def merge(name: str, batch: DataFrame, keys: list[str], order: list[str], unique: bool = False) -> None:
         target = spark.table(t[name])
-        publish_version(spark, t[name], insert_ignore(target, batch, keys, order), f"{root}/{name}")
+        merged = insert_ignore(target, batch, keys, order, batch_unique=unique)
+        publish_version(spark, t[name], merged, f"{root}/{name}")
 
     merge("songs", songs.select(*schemas.SONGS.fieldNames(), "file_name"), ["song_id"], ["file_name"])
     artists = songs.select(
@@ -206,11 +207,11 @@ def upsert_star_load(
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), "file_name",
     )
     merge("artists", artists, ["artist_id"], ["file_name"])
-    merge("time", star.dim_time(plays), ["start_time"], ["start_time"])
+    merge("time", star.dim_time(plays), ["start_time"], ["start_time"], unique=True)
     users = merge_users(spark.table(t["users"]), plays)
     publish_version(spark, t["users"], users, f"{root}/users")
     fact = star.fact_songplays(plays, songs)
-    merge("songplays", fact, ["start_time", "user_id", "session_id"], ["songplay_id"])
+    merge("songplays", fact, ["start_time", "user_id", "session_id"], ["songplay_id"], unique=True)
     return _counts({name: spark.table(full) for name, full in t.items()})
 
 

@@ -1,4 +1,4 @@
-"""Row-multiset comparison of Spark results with reference results."""
+"""Row-multiset comparison of Spark results with expected results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB on the same tables,
+"""Each query with SQL stating its result returns the same rows as DuckDB on the same tables,
 on a regular scale and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -6,17 +6,17 @@ from __future__ import annotations
 import pytest
 
 from cadence import queries
-from cadence.sql import reference_sql
+from cadence.sql import result_sql
 
 from .compare import assert_same_rows
 from .conftest import data_dir, duck_views
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_result_sql(spark, name, scale):
     df = getattr(queries, name)(spark, data_dir(scale))
     actual = [tuple(r) for r in df.collect()]
     con = duck_views(scale)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.session import shared_folder
+from cadence.sinks.files import materialize
 
 
 def surrogate_key(
@@ -22,13 +22,12 @@ def surrogate_key(
     Equal to ``row_number() OVER (ORDER BY order) - 1 + start`` when ``order`` is unique,
     but computed in parallel: rows are range-partitioned on ``order`` and sorted within each
     range; each range's row count is summed into an offset over the small table of ranges
-    (one row per range), which is broadcast back. The tagged rows are checkpointed to the
-    shared checkpoint folder first, so the counts and the numbered rows come from the same
+    (one row per range), which is broadcast back. The tagged rows are written to the shared
+    checkpoint folder first, so the counts and the numbered rows come from the same
     materialized ranges even if a task is retried on another executor. ``start`` may be a
     column, e.g. the largest existing id plus one from a one-row table joined in beforehand.
     """
     spark = df.sparkSession
-    shared_folder(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order]
     tagged = (
@@ -36,8 +35,8 @@ def surrogate_key(
         .sortWithinPartitions(*ordered)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = materialize(tagged, "ranges")
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_range")

@@ -28,9 +28,8 @@ from cadence import schemas
 from cadence.operators import insert_ignore, nonempty_report, run_gate, surrogate_key, upsert_columns
 from cadence.plans import arrivals as arr
 from cadence.plans import lookups, star
-from cadence.session import shared_folder
 from cadence.sinks import create_namespace, publish_version, read_back, write_csv_quoted, write_table
-from cadence.sinks.files import replace_partitions
+from cadence.sinks.files import materialize, replace_partitions
 from cadence.sources import stage_event_log, stage_song_catalog
 
 
@@ -46,8 +45,7 @@ def stage_once(df: DataFrame) -> DataFrame:
     """Materialize a staged input in the shared checkpoint folder, so that the several
     tables built from it read the materialized rows instead of parsing the raw files again,
     and a lost executor recomputes from there rather than from the raw files."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "staged")
 
 
 # ---- star schema jobs ------------------------------------------------------------------
@@ -145,7 +143,7 @@ def hourly_star_load(
         table = f"{namespace}.{name}"
         if mode == "append" and spark.catalog.tableExists(table):
             current = spark.table(table).select(*df.columns)
-            df = current.unionByName(df).checkpoint(eager=True)
+            df = materialize(current.unionByName(df), name)
         publish_version(spark, table, df, f"{root}/{name}")
         return spark.table(table)
 
@@ -298,7 +296,7 @@ def arrivals_month_refresh(
         .distinct()
     )
     kept = current.join(touched, "state", "left_semi").where(~((F.col("year") == year) & (F.col("month") == month)))
-    merged = kept.unionByName(new_rows).checkpoint(eager=True)
+    merged = materialize(kept.unionByName(new_rows), "arrivals_month")
     replace_partitions(merged, table_path, ["state"])
     return new_rows
 

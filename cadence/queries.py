@@ -16,7 +16,7 @@ from cadence import operators, schemas, sources
 from cadence.functions import decimal_int
 from cadence.plans import arrivals, loads, lookups, quality, reports, star
 from cadence.session import run_folder
-from cadence.sinks import read_back, write_csv_quoted, write_table
+from cadence.sinks import materialize, read_back, write_csv_quoted, write_table
 from cadence.sources import read_table
 
 # The consolidated CSV as text, in file order.
@@ -353,7 +353,7 @@ def arrivals_code_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid and rejected records, written to separate tables; returns both, read back."""
     split = arrivals.arrivals_code_split(_arrivals_raw(spark, tables_dir), parse_code_lists(spark, tables_dir))
     root = run_folder(spark, "arrivals_code_split")
-    staged = split.checkpoint(eager=True)
+    staged = materialize(split, "code_split")
     write_table(staged.where(F.col("valid")).drop("valid", "reason"), f"{root}/valid")
     write_table(staged.where(~F.col("valid")), f"{root}/rejected")
     valid = spark.read.parquet(f"{root}/valid").select("cicid", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))

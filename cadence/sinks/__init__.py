@@ -2,6 +2,7 @@
 
 from cadence.sinks.files import (
     create_namespace,
+    materialize,
     publish_version,
     read_back,
     write_clustered,
@@ -9,4 +10,4 @@ from cadence.sinks.files import (
     write_table,
 )
 
-__all__ = ["create_namespace", "publish_version", "read_back", "write_clustered", "write_csv_quoted", "write_table"]
+__all__ = ["create_namespace", "materialize", "publish_version", "read_back", "write_clustered", "write_csv_quoted", "write_table"]

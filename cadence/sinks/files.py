@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cadence.session import run_folder
+
 
 def write_table(
     df: DataFrame,
@@ -41,6 +43,16 @@ def write_table(
     return path
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet into a new folder below the shared checkpoint folder and read
+    it back: the lineage is cut, later steps read compact columnar rows instead of
+    recomputing (or re-parsing) their inputs, and a lost executor resumes from the files."""
+    spark = df.sparkSession
+    path = run_folder(spark, f"materialized/{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> str:
     """Overwrite only the partitions that ``df`` has rows for; other partitions are kept."""
     writer_df = df.hint("rebalance", *partition_by) if rebalance else df

@@ -26,7 +26,7 @@ from cadence.plans import star
 from cadence.plans.loads import empty_users, merge_users
 from cadence.session import shared_folder
 from cadence.sinks import read_back, write_table
-from cadence.sinks.files import latest_version, replace_partitions, version_path
+from cadence.sinks.files import latest_version, materialize, replace_partitions, version_path
 from cadence.sources import stage_event_log
 
 # Stored songplay rows keep the item that supplied them, so a later copy with a smaller
@@ -87,8 +87,9 @@ def merge_songplays_batch(batch_raw: DataFrame, batch_id: int, songs: DataFrame,
             *[F.col(f"_p.{c}").alias(c) for c in ("item_in_session", "level", "location", "user_agent", "song_id", "artist_id")],
         )
         .select(*STORED_SONGPLAYS.fieldNames())
-        .checkpoint(eager=True)
     )
+    # The merged rows are read from the table being replaced, so they are written out first.
+    merged = materialize(merged, "songplays_batch")
     replace_partitions(merged, table_path, ["year", "month"])
 
 
@@ -166,7 +167,7 @@ def merge_hourly_batch(batch_raw: DataFrame, batch_id: int, keys_path: str, hour
     if _exists(spark, keys_path):
         known = read_back(spark, keys_path, PLAY_KEYS).where(F.col("day").isin(days))
         keys = keys.join(known, ["ts", "user_id", "session_id", "day"], "left_anti")
-    write_table(keys.checkpoint(eager=True), keys_path, "append", ["day"])
+    write_table(keys, keys_path, "append", ["day"])
     stored = read_back(spark, keys_path, PLAY_KEYS).where(F.col("day").isin(days))
     hourly = (
         stored.groupBy(epoch_hour(F.col("ts")).alias("hour_start"), "day")

@@ -283,7 +283,8 @@ def arrivals_month_refresh(
 
     The state partitions that hold rows of the month now, or will after the refresh, are
     rewritten with their other months' rows plus the new month; the merged rows are
-    checkpointed before the overwrite, since they are read from the table being replaced.
+    written to the shared folder before the overwrite, since they are read from the table
+    being replaced.
     Other state partitions are not touched.
     """
     new_rows = arr.dim_arrivals(

@@ -219,7 +219,7 @@ def fact_songplays(play_rows: DataFrame, songs: DataFrame, id_start=0, numbered:
     """The default songplay fact (see module docstring).
 
     With ``numbered=False`` the ``songplay_id`` column is null: reports that only count
-    plays then skip the range shuffle and checkpoint that numbering needs.
+    plays then skip the range shuffle and the intermediate write that numbering needs.
     """
     resolved = resolve_songs(distinct_plays(play_rows), songs)
     with_time = resolved.select(

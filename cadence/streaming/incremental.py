@@ -7,7 +7,8 @@ tables, so the at-least-once delivery of ``foreachBatch`` yields exactly-once re
 No watermark is used: a play arriving days late still lands in its own period.
 
 * ``start_songplays_stream``: the songplay fact (default rules), partitioned by year and
-  month; a play key seen again keeps one row, the play with the smallest item supplying it.
+  month (and day below them); a play key seen again keeps one row, the play with the
+  smallest item supplying it.
 * ``start_users_stream``: the user dimension, names from the earliest play seen and level
   from the latest, by play order rather than arrival order.
 * ``start_hourly_plays_stream``: distinct plays and listeners per UTC hour.
@@ -30,8 +31,10 @@ from cadence.sinks.files import latest_version, materialize, replace_partitions,
 from cadence.sources import stage_event_log
 
 # Stored songplay rows keep the item that supplied them, so a later copy with a smaller
-# item can replace them.
-STORED_SONGPLAYS = schemas._struct(*[(f.name, f.dataType) for f in schemas.SONGPLAYS.fields], ("item_in_session", schemas.I))
+# item can replace them, and the day of month that sub-partitions each month.
+STORED_SONGPLAYS = schemas._struct(
+    *[(f.name, f.dataType) for f in schemas.SONGPLAYS.fields], ("day", schemas.I), ("item_in_session", schemas.I)
+)
 PLAY_KEYS = schemas._struct(("ts", schemas.L), ("user_id", schemas.I), ("session_id", schemas.I), ("day", schemas.DT))
 HOURLY = schemas._struct(("hour_start", schemas.TS), ("plays", schemas.L), ("listeners", schemas.L), ("day", schemas.DT))
 BATCH_ID_SHIFT = 32
@@ -56,41 +59,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_songplays_batch(batch_raw: DataFrame, batch_id: int, songs: DataFrame, table_path: str) -> None:
-    """Merge one batch of raw log rows into the stored fact at ``table_path``."""
+    """Merge one batch of raw log rows into the stored fact at ``table_path``.
+
+    The stored fact is partitioned by year and month, and below them by day of month, so a
+    batch rewrites only the days its plays fall on (a day's files plus a few late lines),
+    not whole months.
+    """
     spark = batch_raw.sparkSession
     keyed = star.resolve_songs(star.distinct_plays(star.plays(stage_event_log(batch_raw))), songs)
     day = epoch_day(F.col("ts"))
     rows = keyed.select(
         epoch_to_timestamp("ts").alias("start_time"), "ts", "user_id", "level", "song_id", "artist_id",
         "session_id", "location", "user_agent", F.year(day).alias("year"), F.month(day).alias("month"),
-        "item_in_session",
+        F.dayofmonth(day).alias("day"), "item_in_session",
     )
     # Ids depend only on the batch and the key's position in it, so a replay reproduces them.
     rows = surrogate_key(rows, ["ts", "user_id", "session_id"], "songplay_id", batch_id << BATCH_ID_SHIFT)
-    months = [(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()]
-    if not months:
+    days = [(r["year"], r["month"], r["day"]) for r in rows.select("year", "month", "day").distinct().collect()]
+    if not days:
         return
     incoming = rows.select(*STORED_SONGPLAYS.fieldNames())
     if _exists(spark, table_path):
         wanted = F.lit(False)
-        for y, m in months:
-            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
+        for y, m, d in days:
+            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
         current = read_back(spark, table_path, STORED_SONGPLAYS).where(wanted)
         incoming = current.unionByName(incoming)
     keys = ["start_time", "user_id", "session_id"]
     chosen = F.struct("item_in_session", "level", "location", "user_agent", "song_id", "artist_id")
     merged = (
-        incoming.groupBy(*keys, "year", "month")
+        incoming.groupBy(*keys, "year", "month", "day")
         .agg(F.min("songplay_id").alias("songplay_id"), F.min(chosen).alias("_p"))
         .select(
-            "songplay_id", *keys, "year", "month",
+            "songplay_id", *keys, "year", "month", "day",
             *[F.col(f"_p.{c}").alias(c) for c in ("item_in_session", "level", "location", "user_agent", "song_id", "artist_id")],
         )
         .select(*STORED_SONGPLAYS.fieldNames())
     )
     # The merged rows are read from the table being replaced, so they are written out first.
     merged = materialize(merged, "songplays_batch")
-    replace_partitions(merged, table_path, ["year", "month"])
+    replace_partitions(merged, table_path, ["year", "month", "day"])
 
 
 def start_songplays_stream(

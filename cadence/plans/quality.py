@@ -47,12 +47,12 @@ def column_violation_report(events_raw: DataFrame) -> tuple[DataFrame, DataFrame
     return column_violations(events_raw.where(F.col("page") == PLAY_PAGE), play_rules())
 
 
-def unmatched_plays_report(fact: DataFrame, events_keyed: DataFrame, songs: DataFrame) -> DataFrame:
+def unmatched_plays_report(events_keyed: DataFrame, songs: DataFrame) -> DataFrame:
     """How many distinct plays resolve under the exact, title-and-artist and rounded rules.
 
     ``events_keyed`` holds one row per fact key with the chosen play's song, artist and
-    length. Each rule is a left semi join against a catalog projection that is distinct on
-    its join keys, so no rule multiplies rows.
+    length. Each rule is a left join against a catalog projection that is distinct on its
+    join keys and flags a match, so no rule multiplies rows.
     """
     p = events_keyed.select("song", "artist", "length", round_half_away(F.col("length")).alias("_len0"))
     exact = catalog_lookup(songs).select("title", "artist_name", "duration")

@@ -22,10 +22,6 @@ from cadence.functions.time import truncate_to_second
 from cadence.operators import pick_per_key, surrogate_key
 
 PLAY_PAGE = "NextSong"
-FACT_COLUMNS = [
-    "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
-    "location", "user_agent", "year", "month",
-]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 PLAY_ORDER = ["ts", "session_id", "item_in_session"]
 
@@ -109,17 +105,13 @@ def dim_users_current(play_rows: DataFrame) -> DataFrame:
     )
 
 
-def time_parts(ms_column: str = "ts") -> list:
-    return calendar_parts(F.col(ms_column))
-
-
 def dim_time(play_rows: DataFrame) -> DataFrame:
     """One row per distinct play instant (milliseconds kept) with its UTC calendar parts."""
     return (
         play_rows.where(F.col("ts").isNotNull())
         .select("ts")
         .distinct()
-        .select(epoch_to_timestamp("ts").alias("start_time"), *time_parts("ts"))
+        .select(epoch_to_timestamp("ts").alias("start_time"), *calendar_parts(F.col("ts")))
     )
 
 

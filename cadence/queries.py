@@ -385,7 +385,7 @@ def column_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_plays_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _plays(spark, tables_dir)
-    return quality.unmatched_plays_report(None, star.distinct_plays(p), staged_songs(spark, tables_dir))
+    return quality.unmatched_plays_report(star.distinct_plays(p), staged_songs(spark, tables_dir))
 
 
 def catalog_ambiguity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,26 +84,34 @@ LAYOUTS = {
 }
 
 
+BUILDERS = {
+    "session_item": table_by_session_item,
+    "user_session": table_by_user_session,
+    "song_listeners": table_by_song,
+}
+
+
 def store_keyed_tables(
-    spark: SparkSession, consolidated: DataFrame, namespace: str, root: str, buckets: int
+    spark: SparkSession,
+    consolidated: DataFrame,
+    namespace: str,
+    root: str,
+    buckets: int,
+    names: tuple[str, ...] = tuple(BUILDERS),
 ) -> dict[str, str]:
-    """Create ``namespace`` if absent and store the three keyed tables in it.
+    """Create ``namespace`` if absent and store the keyed tables ``names`` in it, each
+    bucketed on its partition key and sorted on its clustering columns.
 
     Returns the fully qualified table name of each.
     """
     create_namespace(spark, namespace, root)
-    builders = {
-        "session_item": table_by_session_item,
-        "user_session": table_by_user_session,
-        "song_listeners": table_by_song,
-    }
-    names = {}
-    for name, build in builders.items():
+    stored = {}
+    for name in names:
         bucket_by, sort_by = LAYOUTS[name]
         full = f"`{namespace}`.`{name}`"
-        write_clustered(build(consolidated), full, f"{root.rstrip('/')}/{name}", bucket_by, sort_by, buckets)
-        names[name] = f"{namespace}.{name}"
-    return names
+        write_clustered(BUILDERS[name](consolidated), full, f"{root.rstrip('/')}/{name}", bucket_by, sort_by, buckets)
+        stored[name] = f"{namespace}.{name}"
+    return stored
 
 
 def lookup_session_item(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:

@@ -221,29 +221,33 @@ def read_consolidated_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _keyed_tables(spark: SparkSession, tables_dir: str, job: str) -> dict[str, str]:
+def _keyed_tables(spark: SparkSession, tables_dir: str, job: str, names: tuple[str, ...] = tuple(lookups.BUILDERS)) -> dict[str, str]:
     root = run_folder(spark, job)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return lookups.store_keyed_tables(spark, _consolidated(spark, tables_dir), f"lookups_{job}", root, buckets)
+    return lookups.store_keyed_tables(spark, _consolidated(spark, tables_dir), f"lookups_{job}", root, buckets, names)
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str, job: str | None = None) -> DataFrame:
+    """Store one keyed table (bucketed on its key, sorted within buckets) and open it."""
+    # Key filters on a bucketed table read only the key's bucket when bucketed scans are not
+    # switched off automatically for plans without joins or aggregates.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    return spark.table(_keyed_tables(spark, tables_dir, job or f"lookup_{name}", (name,))[name])
 
 
 def table_by_session_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.table_by_session_item(_consolidated(spark, tables_dir))
+    """Plays keyed by (session, item), stored grouped by session and sorted by item."""
+    return _stored(spark, tables_dir, "session_item", "table_by_session_item")
 
 
 def table_by_user_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.table_by_user_session(_consolidated(spark, tables_dir))
+    """Plays keyed by (user, session, item), stored grouped by (user, session), sorted by item."""
+    return _stored(spark, tables_dir, "user_session", "table_by_user_session")
 
 
 def table_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.table_by_song(_consolidated(spark, tables_dir))
-
-
-def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    # Key filters on a bucketed table read only the key's bucket when bucketed scans are not
-    # switched off automatically for plans without joins or aggregates.
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    return spark.table(_keyed_tables(spark, tables_dir, f"lookup_{name}")[name])
+    """Plays keyed by (title, session, user, item), stored grouped by title."""
+    return _stored(spark, tables_dir, "song_listeners", "table_by_song")
 
 
 def lookup_session_item(spark: SparkSession, tables_dir: str, session_id: int | None = None, item_in_session: int | None = None) -> DataFrame:

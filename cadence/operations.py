@@ -260,15 +260,9 @@ def write_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("clustered.session_item")
 
 
-def table_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop and recreate the typed star tables; reports each (empty) table's row count."""
-    root = run_folder(spark, "table_reset")
-    loads.reset_tables(spark, "reset_demo", root, loads.ROWSTORE_DDL)
-    return operators.nonempty_report({n: spark.table(f"reset_demo.{n}") for n in loads.ROWSTORE_DDL})
-
-
 def stage_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed staging table of the event log, recreated and filled."""
+    """Typed staging table of the event log: the namespace is created if absent, the typed
+    table dropped and recreated, then filled from the whole log."""
     root = run_folder(spark, "stage_reload")
     loads.reset_tables(spark, "staging", root, {"staging_events": schemas.STAGED_EVENTS})
     staged_events(spark, tables_dir).select(*schemas.STAGED_EVENTS.fieldNames()).write.insertInto("staging.staging_events", overwrite=True)

@@ -64,3 +64,17 @@ def test_weekday_and_week_follow_one_convention(spark):
     rows = {r.start_time.date().isoformat(): (r.weekday, r.week) for r in star.dim_time(plays).collect()}
     assert rows["2018-12-30"] == (1, 52)  # Sunday, ISO week 52
     assert rows["2018-12-31"] == (2, 1)  # Monday, ISO week 1 of the next ISO year
+
+
+def test_hourly_load_replaces_by_default_and_appends_on_request(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = read_table(spark, data_dir("sf0.001"), "event_log")
+    songs = read_table(spark, data_dir("sf0.001"), "song_files")
+    first = {r.table_name: r.row_count for r in loads.hourly_star_load(spark, events, songs, root, namespace="hourly_t").collect()}
+    again = {r.table_name: r.row_count for r in loads.hourly_star_load(spark, events, songs, root, namespace="hourly_t").collect()}
+    assert again == first
+    appended = {
+        r.table_name: r.row_count
+        for r in loads.hourly_star_load(spark, events, songs, root, mode="append", namespace="hourly_t").collect()
+    }
+    assert appended == {name: 2 * count for name, count in first.items()}

@@ -151,3 +151,24 @@ def artist_reach(fact: DataFrame, artists: DataFrame) -> DataFrame:
     return monthly.join(artists.select("artist_id", "name"), "artist_id", "left").select(
         "artist_id", "name", "year", "month", "plays", "listeners"
     )
+
+
+# Upper bounds (in minutes, exclusive) of the session-length bands, and their labels.
+SESSION_BANDS = [(10, "under 10 min"), (30, "10-30 min"), (60, "30-60 min"), (180, "1-3 h")]
+LONGEST_BAND = "3 h and more"
+
+
+def session_length_distribution(summary: DataFrame) -> DataFrame:
+    """Sessions per length band (first to last action): number of sessions, their plays and
+    actions, and the band's order for display."""
+    minutes = F.col("duration_seconds") / 60.0
+    band = F.lit(LONGEST_BAND)
+    rank = F.lit(len(SESSION_BANDS) + 1)
+    for i, (upper, label) in reversed(list(enumerate(SESSION_BANDS, start=1))):
+        band = F.when(minutes < upper, F.lit(label)).otherwise(band)
+        rank = F.when(minutes < upper, F.lit(i)).otherwise(rank)
+    return (
+        summary.select(rank.alias("band_order"), band.alias("length_band"), "plays", "actions")
+        .groupBy("band_order", "length_band")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("plays").alias("plays"), F.sum("actions").alias("actions"))
+    )

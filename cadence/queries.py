@@ -148,6 +148,10 @@ def artist_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.artist_reach(_plays_fact(spark, tables_dir), star.dim_artists(songs))
 
 
+def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.session_length_distribution(reports.session_summary(read_table(spark, tables_dir, "event_log")))
+
+
 def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_users(read_table(spark, tables_dir, "event_log"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cadence.sinks.files import materialize
@@ -20,17 +20,18 @@ def connected_components(links: DataFrame, most_rounds: int = 50) -> DataFrame:
     node's neighbours are never gathered: rounds are grouped minima and joins, so a node with
     very many links is spread over tasks. Rounds grow with the logarithm of the graph's size.
     """
-    edges = materialize(_downwards(links.select("a", "b")), "links")
-    state = None
+    edges, state = _stored(_downwards(links.select("a", "b")))
     for _ in range(most_rounds):
+        if not state[0]:
+            break
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         far = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = materialize(_downwards(far), "links")
-        near = edges.join(edges.groupBy("a").agg(F.min("b").alias("m")), "a")
+        far = _downwards(far)
+        near = far.join(far.groupBy("a").agg(F.min("b").alias("m")), "a")
         near = near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(near.select("a", F.col("m").alias("b")))
-        edges = materialize(_downwards(near), "links")
-        before, state = state, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        before = state
+        edges, state = _stored(_downwards(near))
         if state == before:
             break
     else:
@@ -39,6 +40,14 @@ def connected_components(links: DataFrame, most_rounds: int = 50) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots).distinct()
 
 
+def _stored(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """``links`` written to the shared folder, with their number and a digest of them all."""
+    seen = Observation()
+    digest = F.bit_xor(F.xxhash64("a", "b")).alias("digest")
+    stored = materialize(links.observe(seen, F.count(F.lit(1)).alias("n"), digest), "links")
+    return stored, (seen.get["n"], seen.get["digest"])
+
+
 def _downwards(links: DataFrame) -> DataFrame:
     """Distinct links from the larger to the smaller node."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -34,20 +34,27 @@ class Similarity:
     """Documents are linked when 100 * shared shingles >= ``percent`` * all shingles of both.
 
     With ``bands`` * ``band_size`` registers a pair of similarity s is missed with
-    probability (1 - s ** band_size) ** bands: about 1 in 70,000 at 0.85, 1 in 4,000 at 0.8.
+    probability (1 - s ** band_size) ** bands: under 1 in a million at 0.85, 1 in 9,000 at 0.8.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 25
-    band_size: int = 5
+    bands: int = 30
+    band_size: int = 6
     base: float = 1.02
-    pivots: int = 2
+    pivots: int = 4
+    block: int = 256
 
     @property
     def registers(self) -> int:
         return self.bands * self.band_size
 
+    @property
+    def least_likely(self) -> float:
+        """Estimates below this are over four standard errors from a pair worth linking."""
+        s = self.percent / 100
+        return s - 4 * (s * (1 - s) / self.registers) ** 0.5 - 0.01
+
 
 def sketch(hashes: np.ndarray, owner: np.ndarray, n: int, how: Similarity) -> np.ndarray:
     """The registers of ``n`` sets, a row each, given the elements' hashes and sets.
@@ -165,32 +172,83 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, how: Similarity) -> DataF
     wanted = members.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = full_sets(texts.join(wanted, "doc_id", "left_semi"), how)
-    sets = sets.dropDuplicates(["doc_id"]).join(distinct.select("doc_id", "registers"), "doc_id")
-    sets = materialize(sets, "full-sets")
-
-    links = None
-    found = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
-    for turn in range(how.pivots + 1):
-        placed = members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        mixed = placed.groupBy("band").agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("pivot"),
-            F.mode("component", deterministic=True).alias("main") if turn == how.pivots else F.lit(None).cast("long").alias("main"),
-        )
-        mixed = mixed.where("low < high").drop("low", "high")
-        if turn < how.pivots:
-            pairs = placed.join(mixed, "band").where("component <> pivot.component").select("doc_id", F.col("pivot.doc_id").alias("other"))
-        else:
-            apart = placed.join(mixed, "band")
-            left = apart.where("component <> main").select("band", F.col("doc_id").alias("other"), F.col("component").alias("_c"))
-            pairs = apart.join(left, "band").where("component <> _c").select("doc_id", "other")
-        pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        new = materialize(confirmed(pairs, sets, how), "links")
-        links = new if links is None else links.union(new)
-        if turn < how.pivots:
-            found = connected_components(links).withColumnRenamed("node", "doc_id")
-    return links
+    sets = materialize(sets.dropDuplicates(["doc_id"]), "full-sets")
+    sketches = distinct.select("doc_id", "n_shingles", "registers")
+
+    # First every member with the band's pivots, then what is still apart with all the others.
+    draws = [F.min_by("doc_id", F.xxhash64("doc_id", "band", F.lit(i))) for i in range(how.pivots)]
+    pivots = members.groupBy("band").agg(F.array_distinct(F.array(*draws)).alias("others"))
+    pairs = members.join(pivots, "band").select("doc_id", F.explode("others").alias("other"))
+    near = materialize(confirmed(_ordered(pairs), sketches, sets, how), "pivot-links")
+
+    found = connected_components(near).withColumnRenamed("node", "doc_id")
+    placed = members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.mode("component", deterministic=True).alias("main"),
+        F.count("*").alias("n"),
+    )
+    mixed = mixed.where((F.col("low") < F.col("high")) & (F.col("n") > how.pivots)).select("band", "main", "n")
+    return near.union(between_components(placed.join(mixed, "band"), sketches.join(sets, "doc_id"), how))
+
+
+def between_components(placed: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
+    """Confirmed links between members of a band that pivots left in different components.
+
+    Members outside the band's main component are compared with all others. Both sides travel
+    in blocks of about ``how.block`` documents, so a band of any size is spread over tasks and
+    no row is made for a pair: a document gives at most one link to each component of a block.
+    """
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / how.block))
+    item = F.struct("doc_id", "component", "n_shingles", "registers", "shingles")
+    full = placed.join(sets, "doc_id").withColumn("block", block)
+    every = full.groupBy("band", "block").agg(F.collect_list(item).alias("every"))
+    apart = full.where("component <> main").groupBy("band", "block").agg(F.collect_list(item).alias("apart")).drop("block")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = how.least_likely
+        for batch in batches:
+            links = set()
+            for i in range(batch.num_rows):
+                left, right = (batch.column(k)[i].values.flatten() for k in (0, 1))
+                ids, parts, sizes = ([np.asarray(side[k]) for side in (left, right)] for k in (0, 1, 2))
+                registers = [np.frombuffer(b"".join(side[3].to_pylist()), "<i2").reshape(len(side[0]), -1) for side in (left, right)]
+                ends = np.cumsum(sizes[1])
+                pool = np.frombuffer(b"".join(right[4].to_pylist()), np.uint64)
+                for j, own in enumerate(left[4]):
+                    close = np.minimum(sizes[1], sizes[0][j]) * 100 >= np.maximum(sizes[1], sizes[0][j]) * how.percent
+                    equal = (registers[0][j] == registers[1]).sum(axis=1) >= least * how.registers
+                    at = np.flatnonzero(close & equal & (parts[1] != parts[0][j]))
+                    if not len(at):
+                        continue
+                    one = np.broadcast_to(registers[0][j], (len(at), how.registers))
+                    near = likely_similarity(one, registers[1][at], np.full(len(at), sizes[0][j]), sizes[1][at], how.base)
+                    own = np.frombuffer(own.as_buffer(), np.uint64)
+                    done = set()
+                    for k in at[near >= least]:
+                        if parts[1][k] in done:
+                            continue
+                        if similar(own, pool[ends[k] - sizes[1][k] : ends[k]], how.percent):
+                            done.add(parts[1][k])
+                            links.add((min(ids[0][j], ids[1][k]), max(ids[0][j], ids[1][k])))
+            a, b = zip(*sorted(links), strict=True) if links else ((), ())
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return apart.join(every, "band").select("apart", "every").mapInArrow(run, "a long, b long")
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two ascending arrays share at least ``percent`` of the elements of both."""
+    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+    both = int((y[at] == x).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs, the smaller id first."""
+    pairs = pairs.where("doc_id <> other")
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 def full_sets(texts: DataFrame, how: Similarity) -> DataFrame:
@@ -208,25 +266,29 @@ def full_sets(texts: DataFrame, how: Similarity) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, shingles binary")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
+def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, after a test by likelihood."""
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s{name}"), F.col("registers").alias(f"r{name}"))
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<i2").reshape(batch.num_rows, -1) for k in (2, 3))
+                keep = likely_similarity(a, b, batch.column(4).to_numpy(), batch.column(5).to_numpy(), how.base) >= how.least_likely
+                yield batch.select([0, 1]).filter(pa.array(keep))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        floor = how.percent / 100 - 5 * (0.25 / how.registers) ** 0.5
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            full = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(k)] for k in ("sa", "sb")]
-            registers = [np.array([np.frombuffer(x.as_buffer(), "<i2") for x in batch.column(k)]) for k in ("ra", "rb")]
-            sizes = [np.array([len(x) for x in side]) for side in full]
-            keep = likely_similarity(*registers, *sizes, how.base) >= floor
-            for i in np.flatnonzero(keep):
-                x, y = full[0][i], full[1][i]
-                both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep[i] = 100 * both >= how.percent * (len(x) + len(y) - both)
-            yield pa.record_batch([batch.column(k).filter(pa.array(keep)) for k in ("a", "b")], ["a", "b"])
-
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb", "ra", "rb").mapInArrow(run, "a long, b long")
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                keep.append(similar(*(np.frombuffer(side.as_buffer(), np.uint64) for side in (x, y)), how.percent))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    def side(of: DataFrame, name: str, columns: list[str]) -> DataFrame:
+        return of.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    few = ["registers", "n_shingles"]
+    close = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * how.percent
+    pairs = pairs.join(side(sketches, "a", few), "a").join(side(sketches, "b", few), "b").where(close)
+    pairs = pairs.select("a", "b", "registers_a", "registers_b", "n_shingles_a", "n_shingles_b").mapInArrow(likely, "a long, b long")
+    pairs = pairs.join(side(sets, "a", ["shingles"]), "a").join(side(sets, "b", ["shingles"]), "b")
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(exact, "a long, b long")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, mixing, near_duplicates, quality_rules
+from cadence.llm import chat, mixing, near_duplicates, quality_rules, repeated_passages, vector_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     how = near_duplicates.Similarity(shingle_words=3, percent=85)
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), how)
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that repeat in the corpus."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of at least 0.98."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))

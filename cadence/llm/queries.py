@@ -3,10 +3,12 @@ reports its result as ids, counts and digests."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, mixing, near_duplicates, quality_rules, repeated_passages, vector_duplicates
+from cadence.llm import chat, mixing, near_duplicates, packing, quality_rules, repeated_passages, vector_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +69,13 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of the same label with a cosine of at least 0.98."""
     return vector_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.tokenize(_table(spark, tables_dir, "documents"), tokenizer, packing.Capacity().tokens)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

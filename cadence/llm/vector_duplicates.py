@@ -60,11 +60,10 @@ class Quantiser:
 
     def probes(self, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``x`` and lists that can hold a vector within ``reach`` of them."""
-        far = ((x[:, None, :] - self.centres[None]) ** 2).sum(axis=2) if len(x) < 2 else (
-            (x**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1)[None] - 2 * x @ self.centres.T
-        )
-        own = far.argmin(axis=1)
-        gap = np.sqrt(((self.centres[own][:, None, :] - self.centres[None]) ** 2).sum(axis=2))
+        squares = (self.centres**2).sum(axis=1)
+        far = (x**2).sum(axis=1)[:, None] + squares[None] - 2 * x @ self.centres.T
+        own = self.centres[far.argmin(axis=1)]
+        gap = np.sqrt(np.maximum((own**2).sum(axis=1)[:, None] + squares[None] - 2 * own @ self.centres.T, 0))
         beyond = (far - far.min(axis=1)[:, None]) / np.maximum(2 * gap, 1e-12)
         return np.nonzero(beyond <= reach + 1e-6)
 

@@ -190,7 +190,7 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None, group_tokens: int
             yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, "sequence_id", "offset"])
 
     groups = max(1, -(-total // group_tokens))
-    order = [F.desc("length"), *[F.col(c) for c in pieces.columns if c != "length"]]
+    order = [F.desc("length"), *[F.col(c) for c, kind in pieces.dtypes if c != "length" and kind != "binary"]]
     dealt = pieces.repartition(groups, "doc_id", "piece").sortWithinPartitions(*order)
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return dealt.mapInArrow(run, schema)

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, mixing, near_duplicates, packing, quality_rules, repeated_passages, vector_duplicates
+from cadence.llm import chat, language, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, vector_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,36 @@ def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer: str | None
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.tokenize(_table(spark, tables_dir, "documents"), tokenizer, packing.Capacity().tokens)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw a quarter of them."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.where(_fold(4) != 2))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, by a model that never saw a fifth of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0).select("doc_id", "quality")
+    scores = quality_model.score_quality(docs, quality_model.fit_quality(docs.join(labels, "doc_id")))
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of pattern matches, and where all of it is."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("seeds", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("seeds"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -95,9 +95,9 @@ def mix_sources(
     queued = queued.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "_draw")
 
     passes = F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1)))
-    finish = (F.col("_queued") + F.col("copy") * F.col("source_size")) / F.col("target")
+    finish = F.try_divide(F.col("_queued") + F.col("copy") * F.col("source_size"), "target")
     stream = queued.withColumn("copy", passes).withColumn("finish", F.coalesce(finish, F.lit(0.0)))
-    stream = stream.withColumn("_half", F.coalesce(F.col("finish") - F.col("size") / 2 / F.col("target"), F.lit(0.0)))
+    stream = stream.withColumn("_half", F.coalesce(F.col("finish") - F.try_divide(F.col("size") / 2, "target"), F.lit(0.0)))
     order = [F.col("_half"), F.col("doc_id"), F.col("copy"), F.col("size")]
     at = F.floor(F.least(F.col("_half"), F.lit(4.0)) * cells)
     stream = running_total(stream.withColumn("_all", F.lit(0)), ["_all"], at, order, "size", "_total")

@@ -20,6 +20,7 @@ from cadence.sinks.files import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     it. Columns of ``docs`` named like a statistic are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    kept = [c for c in docs.columns if c not in {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"}]
+    kept = [c for c in docs.columns if c not in STATISTICS]
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     step1 = docs.select(*kept, words(F.col("text")).alias("_words"), lines.alias("_lines"))
     hashed = F.transform("_words", lambda w: F.xxhash64(w))
@@ -56,7 +57,9 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     m = F.size("_starts")
     gaps = F.zip_with(F.slice("_starts", F.lit(1), m - 1), F.slice("_starts", F.lit(2), m - 1), lambda a, b: F.least(b - a, F.lit(WINDOW)))
     covered = F.when(F.col("_starts").isNull(), F.lit(0)).otherwise(F.aggregate(gaps, F.lit(WINDOW), lambda s, g: s + g))
-    return step7.withColumn("n_repeat_words", covered.cast("long")).drop("_starts")
+    # As rows of an array, the statistics are computed before any filter that reads them.
+    measured = [*map(F.col, STATISTICS[:-1]), covered.cast("long").alias(STATISTICS[-1])]
+    return step7.select(*kept, F.inline(F.array(F.struct(*measured))))
 
 
 def _joined(left: str, right: str, shift: int) -> Column:
@@ -83,7 +86,7 @@ RULES = (
     Rule("short_or_repetitive", base_failed, base=True),
     Rule("symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
     Rule("repeated_lines", lambda: 10 * F.col("n_dup_lines") > 3 * F.size(F.split("text", "\n"))),
-    Rule("word_length", lambda: ~(F.col("word_chars") / F.col("n_words")).between(2, 14)),
+    Rule("word_length", lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 14 * F.col("n_words"))),
     Rule("shouting", lambda: 2 * F.regexp_count("text", F.lit(r"\p{Lu}")) > F.col("word_chars")),
     Rule("few_letters", lambda: 2 * F.regexp_count("text", F.lit(r"\p{L}+")) < F.col("n_words")),
 )

@@ -99,7 +99,7 @@ def mix_sources(
     stream = queued.withColumn("copy", passes).withColumn("finish", F.coalesce(finish, F.lit(0.0)))
     stream = stream.withColumn("_half", F.coalesce(F.col("finish") - F.try_divide(F.col("size") / 2, "target"), F.lit(0.0)))
     order = [F.col("_half"), F.col("doc_id"), F.col("copy"), F.col("size")]
-    at = F.floor(F.least(F.col("_half"), F.lit(4.0)) * cells)
+    at = F.floor(F.col("_half") * cells)
     stream = running_total(stream.withColumn("_all", F.lit(0)), ["_all"], at, order, "size", "_total")
     # The document that crosses the budget is taken if most of it lies before the cut.
     taken = (F.col("_total") - F.col("size") / 2 <= F.lit(float(budget))) & ((F.col("size") > 0) | (F.col("copy") == 0))

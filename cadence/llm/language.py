@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cadence.llm.features import LETTERS, feature_rows, gram_counts
 from cadence.llm.words import text_slices
 
-GRAMS = 4096
+GRAMS = 2048
 UNDETERMINED = "und"
 
 
@@ -54,7 +54,7 @@ class LanguageModel:
         return np.stack([np.exp(-np.clip(margins * word, -4, 4)) @ self.trust for word in self.code], axis=1)
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 6000, bits: int = 15, ridge: float = 1.0) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = 4000, bits: int = 15, ridge: float = 1.0) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows with a null lang are left out.
 
     About ``sample_rows`` whole texts are used, as many of each language if there are enough,

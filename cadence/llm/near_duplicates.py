@@ -175,8 +175,9 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, how: Similarity) -> DataF
     sets = materialize(sets.dropDuplicates(["doc_id"]), "full-sets")
     sketches = distinct.select("doc_id", "n_shingles", "registers")
 
-    # First every member with the band's pivots, then what is still apart with all the others.
-    draws = [F.min_by("doc_id", F.xxhash64("doc_id", "band", F.lit(i))) for i in range(how.pivots)]
+    # Draws that don't depend on the band make the same few documents pivots of most of a
+    # group's bands. First every member with the band's pivots, then what is still apart with all the others.
+    draws = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(how.pivots)]
     pivots = members.groupBy("band").agg(F.array_distinct(F.array(*draws)).alias("others"))
     pairs = members.join(pivots, "band").select("doc_id", F.explode("others").alias("other"))
     near = materialize(confirmed(_ordered(pairs), sketches, sets, how), "pivot-links")

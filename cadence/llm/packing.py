@@ -44,21 +44,25 @@ class WordCache(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     A tokenizer never joins tokens across white space, so a text's ids are those of its words.
-    Most words repeat; the cache is emptied when it holds ``most`` of them.
+    Most words repeat. When the cache holds ``most`` of them it starts afresh, and takes the
+    words it meets again from the ones before.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 700_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.before: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         # A letter run and the full stop or comma after it are tokens of their own.
-        if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
+        if word in self.before:
+            ids = self.before[word]
+        elif len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif not word.islower() and word.isascii() and word.isalpha() and self.lower_cases:
             ids = self[word.lower()]
@@ -77,6 +81,7 @@ class WordCache(dict):
         if ODD_SPACE.search(text):
             return self.encode(text)
         if len(self) > self.most:
+            self.before = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 

@@ -126,9 +126,10 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     unequal = stretches.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
     single = stretches.join(unequal, "head").select("one.*", "head", (F.col("copies") == 1).alias("open"))
-    windows = materialize(single_windows(docs, single, length), "windows")
+    # Not stored: both uses and the caller's own join read one exchange of the texts.
+    windows = single_windows(docs, single, length)
     found = windows.groupBy("head", "window").agg(F.count("*").alias("n")).where("n > 1").select("head", "window")
-    parts = windows.where("open").join(found, ["head", "window"])
+    parts = windows.where("open").drop("open").join(found, ["head", "window"])
     return whole.union(parts.select("doc_id", "start", (F.col("start") + length).alias("end")))
 
 
@@ -164,12 +165,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     be). Windows are judged on the input and lie within one document; they may overlap, so a
     long run of one character repeats itself. Texts shorter than ``length`` and null texts stay
     as they are (null: empty). Rows that repeat a doc_id are one
-    document, with the text that sorts first. An empty table gives no rows.
+    document, with the text that sorts first; rows without an id are left out. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.where("doc_id IS NOT NULL")
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         docs = materialize(docs.groupBy("doc_id").agg(F.min("text").alias("text")), "single-documents")
-    spans = repeated_spans(docs.where(F.octet_length("text") >= length), length)
+    spans = repeated_spans(docs, length)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,8 +57,8 @@ def project_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The state fact written in Spark SQL over the cleaned arrivals and demographics."""
-    return arrivals.fact_state_arrivals_sql(
+    """Monthly arrivals and their city coverage, in Spark SQL over the cleaned tables."""
+    return arrivals.city_coverage(
         arrivals.dim_arrivals(_arrivals_raw(spark, tables_dir)),
         arrivals.dim_demographics(read_table(spark, tables_dir, "city_demographics")),
     )
@@ -247,7 +247,7 @@ def write_csv_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "write_csv_quoted") + "/plays"
     rows = lookups.consolidate_events(read_table(spark, tables_dir, "event_csv_rows")).select(*lookups.CONSOLIDATED_COLUMNS)
     sinks.write_csv_quoted(rows, path)
-    return spark.read.option("header", "true").option("escape", '"').csv(path)
+    return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
 
 
 def write_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:

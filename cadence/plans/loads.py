@@ -20,9 +20,12 @@ what was written. Re-running a job replaces its tables (append is an explicit op
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cadence import schemas
 from cadence.operators import insert_ignore, nonempty_report, run_gate, surrogate_key, upsert_columns
@@ -124,10 +127,10 @@ def hourly_star_load(
 ) -> DataFrame:
     """Stage, load the fact, then the four dimensions, then gate on non-empty tables.
 
-    ``mode='replace'`` refills every target; ``mode='append'`` adds the new rows to what the
-    target holds. Every target is written to a new version folder and then switched to, so a
-    failed load leaves the previous version in place. The run raises
-    ``DataQualityError`` naming the first empty table.
+    ``mode='replace'`` refills every target; ``mode='append'`` adds files with the rows whose
+    key the target doesn't hold yet, plays numbered after the largest stored id. All rows are
+    staged and counted first: if a table would be empty, the run raises ``DataQualityError``
+    naming it and leaves every table as it was.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
@@ -139,23 +142,36 @@ def hourly_star_load(
     songs = read_back(spark, f"{root}/staging_songs", schemas.STAGED_SONGS)
     plays = star.plays(events)
 
-    def load(name: str, df: DataFrame) -> DataFrame:
+    staged: dict[str, DataFrame] = {}
+    after: dict[str, DataFrame] = {}
+
+    def stage(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+        table = f"{namespace}.{name}"
+        held = spark.table(table).select(*df.columns) if mode == "append" and spark.catalog.tableExists(table) else None
+        if held is not None:
+            stored = held.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            df = df.join(stored, same, "left_anti")
+            if name == "songplays":
+                last = held.agg(F.max("songplay_id")).first()[0]
+                df = df.withColumn("songplay_id", F.col("songplay_id") + (0 if last is None else last + 1))
+        staged[name] = materialize(df, name)
+        after[name] = staged[name] if held is None else held.unionByName(staged[name])
+        return staged[name]
+
+    users, distinct_songs, artists = star.dim_users_distinct(plays), star.distinct_songs(songs), star.distinct_artists(songs)
+    fact = stage("songplays", star.fact_songplays_rounded(plays, songs), ["start_time", "user_id", "session_id"])
+    stage("users", users, users.columns)
+    stage("songs", distinct_songs, distinct_songs.columns)
+    stage("artists", artists, artists.columns)
+    stage("time", star.dim_time_seconds(fact), ["start_time"])
+    checked = run_gate(spark, after.items())
+    for name, df in staged.items():
         table = f"{namespace}.{name}"
         if mode == "append" and spark.catalog.tableExists(table):
-            current = spark.table(table).select(*df.columns)
-            df = materialize(current.unionByName(df), name)
-        publish_version(spark, table, df, f"{root}/{name}")
-        return spark.table(table)
-
-    fact = load("songplays", star.fact_songplays_rounded(plays, songs))
-    loaded = {
-        "songplays": fact,
-        "users": load("users", star.dim_users_distinct(plays)),
-        "songs": load("songs", star.distinct_songs(songs)),
-        "artists": load("artists", star.distinct_artists(songs)),
-        "time": load("time", star.dim_time_seconds(fact)),
-    }
-    checked = run_gate(spark, loaded.items())
+            df.select(*spark.table(table).columns).write.insertInto(table)
+        else:
+            publish_version(spark, table, df, f"{root}/{name}", ["year", "month"] if name == "songplays" else ())
     return checked.select("table_name", F.col("check_value").alias("row_count"))
 
 
@@ -226,7 +242,10 @@ def lookup_tables_load(
     consolidated = stage_once(lookups.consolidate_events(csv_raw))
     write_csv_quoted(consolidated.select(*lookups.CONSOLIDATED_COLUMNS), f"{root}/consolidated_events")
     names = lookups.store_keyed_tables(spark, consolidated, namespace, root, buckets)
-    written = {"consolidated_events": spark.read.option("header", "true").csv(f"{root}/consolidated_events")}
+    written = {
+        "consolidated_events": spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+        .csv(f"{root}/consolidated_events")
+    }
     written.update({name: spark.table(full) for name, full in names.items()})
     return _counts(written)
 
@@ -235,7 +254,8 @@ def arrivals_mart_load(
     spark: SparkSession, arrivals_raw: DataFrame, demographics_raw: DataFrame, root: str, mode: str = "overwrite"
 ) -> DataFrame:
     """Write arrivals (by state), demographics (by state code) and the state fact, then
-    report a non-empty check for each; ``mode='append'`` appends instead of replacing."""
+    report a non-empty check for each; ``mode='append'`` appends arrivals and demographics, and
+    computes the state fact anew from all of them."""
     root = _root(root)
     arrivals = arr.dim_arrivals(arrivals_raw)
     demographics = arr.dim_demographics(demographics_raw)
@@ -243,7 +263,7 @@ def arrivals_mart_load(
     write_table(demographics, f"{root}/demographics", mode, ["state_code"])
     a = read_back(spark, f"{root}/arrivals", schemas.ARRIVALS)
     d = read_back(spark, f"{root}/demographics", DEMOGRAPHICS_OUT)
-    write_table(arr.fact_state_arrivals(a, d), f"{root}/state_fact", mode)
+    write_table(arr.fact_state_arrivals(a, d), f"{root}/state_fact")
     return nonempty_report(
         {"arrivals": a, "demographics": d, "state_fact": read_back(spark, f"{root}/state_fact", STATE_FACT)}
     )
@@ -265,14 +285,35 @@ def month_folder(year: int, month: int, root: str = "log_data") -> str:
 
 
 def star_month_backfill(
-    spark: SparkSession, month_events_raw: DataFrame, songs_raw: DataFrame, table_path: str
+    spark: SparkSession, month_events_raw: DataFrame, songs_raw: DataFrame, table_path: str, folder: str
 ) -> DataFrame:
-    """Build the fact from one month's staged log folder and overwrite only the (year,
-    month) partitions that receive rows; every other partition keeps its files."""
-    plays = star.plays(stage_event_log(month_events_raw))
-    fact = star.fact_songplays(plays, stage_song_catalog(songs_raw))
-    replace_partitions(fact, table_path, ["year", "month"], rebalance=False)
-    return fact
+    """Bring the plays of one re-staged log folder into the fact and return the (year, month)
+    partitions it touches, as stored afterwards.
+
+    Each stored play remembers the folder that first gave it. Plays from other folders stay;
+    those that this folder gave before are replaced by its new content, and keep their id if
+    they are in it again. New plays are numbered after the largest id of the table.
+    """
+    keys = ["start_time", "user_id", "session_id"]
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    schema = StructType([*schemas.SONGPLAYS.fields, StructField("folder", StringType())])
+    given = materialize(star.fact_songplays(star.plays(stage_event_log(month_events_raw)), stage_song_catalog(songs_raw)), "month")
+    stored = spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    before = stored.where(F.col("folder") == folder)
+    months = given.select("year", "month").union(before.select("year", "month")).distinct().collect()
+    if not months:
+        return read_back(spark, table_path, schemas.SONGPLAYS).limit(0)
+    touched = reduce(or_, [(F.col("year") == m["year"]) & (F.col("month") == m["month"]) for m in months])
+
+    others = stored.where(touched & ~F.col("folder").eqNullSafe(F.lit(folder)))
+    own = given.join(others.select(*[F.col(k).alias(f"_{k}") for k in keys]), same, "left_anti")
+    numbered = before.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("songplay_id").alias("_id"))
+    last = stored.agg(F.max("songplay_id")).first()[0]
+    fresh = F.col("songplay_id") + (0 if last is None else last + 1)
+    own = own.join(numbered, same, "left").withColumn("songplay_id", F.coalesce("_id", fresh)).withColumn("folder", F.lit(folder))
+    merged = materialize(others.unionByName(own.select(*schema.fieldNames())), "backfill")
+    replace_partitions(merged, table_path, ["year", "month"])
+    return read_back(spark, table_path, schemas.SONGPLAYS).where(touched)
 
 
 def arrivals_month_refresh(
@@ -299,6 +340,10 @@ def arrivals_month_refresh(
     kept = current.join(touched, "state", "left_semi").where(~((F.col("year") == year) & (F.col("month") == month)))
     merged = materialize(kept.unionByName(new_rows), "arrivals_month")
     replace_partitions(merged, table_path, ["state"])
+    # A state whose only rows were in the month has none to write: its partition is emptied.
+    emptied = touched.join(merged.select("state"), "state", "left_anti").where("state IS NOT NULL").collect()
+    for row in emptied:
+        merged.where("false").drop("state").write.mode("overwrite").parquet(f"{table_path}/state={row['state']}")
     return new_rows
 
 

@@ -480,15 +480,15 @@ def published_fact_readback(spark: SparkSession, tables_dir: str, year: int = 20
     return read_back(spark, path, schemas.SONGPLAYS).where((F.col("year") == year) & (F.col("month") == month))
 
 
-def star_month_backfill(spark: SparkSession, tables_dir: str, year: int = 2018, month: int = 11) -> DataFrame:
-    """Publish the fact, then re-stage one month's log folder and rewrite only the
-    partitions its plays fall in. Returns the rows written."""
+def star_month_backfill(spark: SparkSession, tables_dir: str, year: int = 2018, month: int = 12) -> DataFrame:
+    """Publish the fact without one month's log folder, then stage that folder and bring its
+    plays into the partitions they fall in. Returns these partitions as stored."""
     path = run_folder(spark, "backfill") + "/songplays"
-    write_table(_fact(spark, tables_dir), path, partition_by=["year", "month"], rebalance=False)
     folder = loads.month_folder(year, month)
-    month_rows = _events_raw(spark, tables_dir).where(F.col("file_name").startswith(folder))
-    written = loads.star_month_backfill(spark, month_rows, _songs_raw(spark, tables_dir), path)
-    return written
+    events, inside = _events_raw(spark, tables_dir), F.col("file_name").startswith(folder)
+    fact = star.fact_songplays(star.plays(sources.stage_event_log(events.where(~inside))), staged_songs(spark, tables_dir))
+    write_table(fact, path, partition_by=["year", "month"], rebalance=False)
+    return loads.star_month_backfill(spark, events.where(inside), _songs_raw(spark, tables_dir), path, folder)
 
 
 def arrivals_month_refresh(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 4) -> DataFrame:

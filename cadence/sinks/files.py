@@ -30,13 +30,12 @@ def write_table(
     False, which suits rows already range-partitioned on a key that orders the partition
     values (a fact numbered in time order writes few files per task without a shuffle).
 
-    ``mode='overwrite'`` replaces the table; with partition columns the session's
-    ``partitionOverwriteMode`` decides whether only the partitions written are replaced
-    (``dynamic``) or the whole table (``static``). ``mode='append'`` adds files and keeps
-    existing ones.
+    ``mode='overwrite'`` replaces the whole table, partitions without new rows included;
+    :func:`replace_partitions` replaces some. ``mode='append'`` adds files and keeps existing
+    ones.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
-    writer = writer_df.write.mode(mode).format(fmt)
+    writer = writer_df.write.mode(mode).format(fmt).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

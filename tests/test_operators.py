@@ -101,10 +101,23 @@ def test_positional_projection_and_rename(spark):
     assert project_rename(df, {"b c": "bc", "d-e": "de"}).collect()[0] == (2, 3)
 
 
-def test_state_fact_in_sql_equals_dataframe_version(spark):
+def test_state_fact_and_city_coverage_of_known_rows(spark):
     from cadence.plans import arrivals
 
     a = spark.createDataFrame([(2016, 1, "XY", 1, "B2"), (2016, 1, "XY", 2, "B2"), (2016, 2, "ZZ", 3, "F1")],
                               "year int, month int, state string, origin_country int, visa_type string")
     d = spark.createDataFrame([("XY", 10), ("XY", None), ("QQ", 5)], "state_code string, count long")
-    assert sorted(arrivals.fact_state_arrivals_sql(a, d).collect()) == sorted(arrivals.fact_state_arrivals(a, d).collect())
+    assert [tuple(r) for r in arrivals.fact_state_arrivals(a, d).collect()] == [("XY", 2, 10)]
+    assert sorted(tuple(r) for r in arrivals.city_coverage(a, d).collect()) == [(2016, 1, 2, 2), (2016, 2, 1, 0)]
+
+
+def test_rankings_and_correlation_of_known_states(spark):
+    from cadence.plans import arrivals
+
+    columns = "state string, total_immigrants long, total_population long"
+    fact = spark.createDataFrame([("A", 1, 30), ("B", 3, 10), ("C", 3, None), ("D", 2, 20)], columns)
+    assert [(r.rank, r.state) for r in arrivals.top_states_by_population(fact, 2).orderBy("rank").collect()] == [(1, "A"), (2, "D")]
+    assert [(r.rank, r.state) for r in arrivals.top_states_by_arrivals(fact, 3).orderBy("rank").collect()] == [(1, "B"), (2, "C"), (3, "D")]
+    assert arrivals.arrivals_population_corr(fact).first()["correlation"] == -1.0
+    flat = spark.createDataFrame([("A", 1, 30), ("B", 1, 10)], columns)
+    assert arrivals.arrivals_population_corr(flat).first()["correlation"] is None

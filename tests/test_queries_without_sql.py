@@ -79,6 +79,9 @@ def test_month_backfill_replaces_only_touched_partitions(spark):
     assert written.select("songplay_id").distinct().count() == written.count()
     months = {(r.year, r.month) for r in written.select("year", "month").distinct().collect()}
     assert (2018, 12) in months
+    fact = queries.fact_songplays(spark, data_dir("sf0.01"))
+    expected = {(r.start_time, r.user_id, r.session_id) for r in fact.collect() if (r.year, r.month) in months}
+    assert {(r.start_time, r.user_id, r.session_id) for r in written.collect()} == expected
 
 
 def test_code_split_writes_both_tables(spark):

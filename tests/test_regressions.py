@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence import queries
+from cadence.operators.quality import DataQualityError
 from cadence.plans import loads, star
 from cadence.schemas import ARTISTS
-from cadence.sinks import create_namespace, publish_version
+from cadence.sinks import create_namespace, publish_version, write_table
 from cadence.sources import read_table, stage_event_log, stage_song_catalog
 
 from .conftest import data_dir
@@ -77,4 +78,27 @@ def test_hourly_load_replaces_by_default_and_appends_on_request(spark):
         r.table_name: r.row_count
         for r in loads.hourly_star_load(spark, events, songs, root, mode="append", namespace="hourly_t").collect()
     }
-    assert appended == {name: 2 * count for name, count in first.items()}
+    assert appended == first  # nothing in the second delivery is new
+
+
+def test_overwriting_a_partitioned_table_leaves_no_stale_partition(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string"), path, partition_by=["p"])
+    write_table(spark.createDataFrame([(3, "b")], "x int, p string"), path, partition_by=["p"])
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, "b")]
+
+
+def test_an_empty_hourly_load_changes_no_table(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = read_table(spark, data_dir("sf0.001"), "event_log")
+    songs = read_table(spark, data_dir("sf0.001"), "song_files")
+    early = F.col("file_name") < "log_data/2018/12/"
+    loads.hourly_star_load(spark, events.where(early), songs, root, namespace="hourly_e")
+    plays = spark.table("hourly_e.songplays").count()
+    with pytest.raises(DataQualityError):
+        loads.hourly_star_load(spark, events.limit(0), songs, root, namespace="hourly_e")
+    assert spark.table("hourly_e.songplays").count() == plays
+    loads.hourly_star_load(spark, events.where(~early), songs, root, mode="append", namespace="hourly_e")
+    fact, time = spark.table("hourly_e.songplays"), spark.table("hourly_e.time")
+    assert fact.count() > plays and fact.select("songplay_id").distinct().count() == fact.count()
+    assert time.select("start_time").distinct().count() == time.count()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -59,11 +60,12 @@ class WordCache(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        # A letter run and the full stop or comma after it are tokens of their own.
+        # A letter run and the signs after it are tokens of their own.
+        letters = word.rstrip(string.punctuation)
         if word in self.before:
             ids = self.before[word]
-        elif len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+        elif letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
         elif not word.islower() and word.isascii() and word.isalpha() and self.lower_cases:
             ids = self[word.lower()]
         else:

@@ -198,8 +198,9 @@ def weekday_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV text rows cast to the staged event types by name."""
-    return sources.cast_to_schema(sources.stage_event_csv(read_table(spark, tables_dir, "event_csv_rows")), schemas.STAGED_EVENTS)
+    """CSV text rows as the staged event types, times read from their exponent form."""
+    typed = sources.stage_event_csv(read_table(spark, tables_dir, "event_csv_rows"))
+    return sources.cast_to_schema(typed.withColumn("start_time", fn.epoch_to_timestamp("ts")), schemas.STAGED_EVENTS)
 
 
 def round_to_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,11 +352,6 @@ def star_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("passed", F.col("row_count") > 0)
 
 
-def stage_json_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw song rows fitted to the song staging table by column name."""
-    return sources.cast_to_schema(read_table(spark, tables_dir, "song_files"), schemas.STAGED_SONGS)
-
-
 def scan_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The (domain, code, label) table of the label file."""
     return parse_code_lists(spark, tables_dir)

@@ -76,10 +76,11 @@ def table_by_song(consolidated: DataFrame) -> DataFrame:
     )
 
 
-# Storage layout of each keyed table: (bucket columns, sort columns).
+# Storage layout of each keyed table: (bucket columns, sort columns). Spark skips buckets only
+# where a single column sets them.
 LAYOUTS = {
     "session_item": (["session_id"], ["session_id", "item_in_session"]),
-    "user_session": (["user_id", "session_id"], ["user_id", "session_id", "item_in_session"]),
+    "user_session": (["user_id"], ["user_id", "session_id", "item_in_session"]),
     "song_listeners": (["song_title"], ["song_title", "session_id", "user_id", "item_in_session"]),
 }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import decimal_int, epoch_day, round_half_away
 from cadence.operators import column_violations, duplicate_keys
-from cadence.plans.star import PLAY_PAGE, catalog_lookup
+from cadence.plans.star import PLAY_PAGE
 
 # Longest text the fact table's text columns accept, in characters.
 MAX_TEXT = 256
@@ -51,31 +51,19 @@ def unmatched_plays_report(events_keyed: DataFrame, songs: DataFrame) -> DataFra
     """How many distinct plays resolve under the exact, title-and-artist and rounded rules.
 
     ``events_keyed`` holds one row per fact key with the chosen play's song, artist and
-    length. Each rule is a left join against a catalog projection that is distinct on its
-    join keys and flags a match, so no rule multiplies rows.
+    length. It is joined once, to the distinct durations of each title and artist, which
+    answer all three rules without multiplying rows.
     """
-    p = events_keyed.select("song", "artist", "length", round_half_away(F.col("length")).alias("_len0"))
-    exact = catalog_lookup(songs).select("title", "artist_name", "duration")
-    by_name = songs.select("title", "artist_name").distinct()
-    rounded = songs.select("title", "artist_name", round_half_away(F.col("duration")).alias("_dur0")).distinct()
-    flags = (
-        p.join(exact.withColumn("_e", F.lit(1)),
-               (p["song"] == exact["title"]) & (p["artist"] == exact["artist_name"]) & (p["length"] == exact["duration"]), "left")
-        .select(p["*"], F.col("_e"))
-    )
-    flags = flags.join(by_name.withColumn("_t", F.lit(1)),
-                       (flags["song"] == by_name["title"]) & (flags["artist"] == by_name["artist_name"]), "left").select(flags["*"], F.col("_t"))
-    flags = flags.join(rounded.withColumn("_r", F.lit(1)),
-                       (flags["song"] == rounded["title"]) & (flags["artist"] == rounded["artist_name"]) & (flags["_len0"] == rounded["_dur0"]), "left").select(flags["*"], F.col("_r"))
-    return flags.agg(
+    catalog = songs.groupBy("title", "artist_name").agg(F.collect_set("duration").alias("durations"))
+    p = events_keyed.select("song", "artist", "length")
+    joined = p.join(catalog, (p["song"] == catalog["title"]) & (p["artist"] == catalog["artist_name"]), "left")
+    length, rounded = F.col("length"), round_half_away(F.col("length"))
+    return joined.agg(
         F.count(F.lit(1)).alias("plays"),
-        F.count("_e").alias("matched_exact"),
-        F.count("_t").alias("matched_title_artist"),
-        F.count("_r").alias("matched_rounded"),
-    ).select(
-        "plays", "matched_exact", "matched_title_artist", "matched_rounded",
-        (F.col("plays") - F.col("matched_title_artist")).alias("unmatched"),
-    )
+        F.count_if(F.exists("durations", lambda d: d == length)).alias("matched_exact"),
+        F.count("durations").alias("matched_title_artist"),
+        F.count_if(F.exists("durations", lambda d: round_half_away(d) == rounded)).alias("matched_rounded"),
+    ).withColumn("unmatched", F.col("plays") - F.col("matched_title_artist"))
 
 
 def catalog_ambiguity_report(songs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def cast_to_schema(df: DataFrame, target: StructType) -> DataFrame:
@@ -28,6 +28,16 @@ def cast_to_schema(df: DataFrame, target: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def load_json_by_name(spark: SparkSession, path: str, fields: Sequence[str], table: str) -> DataFrame:
+    """Refill the typed ``table`` from the JSON lines below ``path``, whose objects have the
+    keys ``fields``: each column takes the value of the key with its name, or null where the
+    value is missing or doesn't fit the column's type."""
+    text = StructType([StructField(name, StringType()) for name in fields])
+    rows = spark.read.schema(text).option("recursiveFileLookup", "true").json(path)
+    cast_to_schema(rows, spark.table(table).schema).write.insertInto(table, overwrite=True)
+    return spark.table(table)
+
+
 def read_json_paths(
     spark: SparkSession, path: str, target: StructType, json_paths: Sequence[str], recursive: bool = True
 ) -> DataFrame:

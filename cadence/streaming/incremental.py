@@ -6,9 +6,9 @@ Every batch merge is repeatable: replaying a batch after a restart produces the
 tables, so the at-least-once delivery of ``foreachBatch`` yields exactly-once results.
 No watermark is used: a play arriving days late still lands in its own period.
 
-* ``start_songplays_stream``: the songplay fact (default rules), partitioned by year and
-  month (and day below them); a play key seen again keeps one row, the play with the
-  smallest item supplying it.
+* ``start_songplays_stream``: the songplay fact (default rules), a folder per batch and in it
+  per year, month and day; a play key seen again keeps one row, the play with the smallest
+  item supplying it, whatever batches the plays came in.
 * ``start_users_stream``: the user dimension, names from the earliest play seen and level
   from the latest, by play order rather than arrival order.
 * ``start_hourly_plays_stream``: distinct plays and listeners per UTC hour.
@@ -27,17 +27,20 @@ from cadence.plans import star
 from cadence.plans.loads import empty_users, merge_users
 from cadence.session import shared_folder
 from cadence.sinks import read_back, write_table
-from cadence.sinks.files import latest_version, materialize, replace_partitions, version_path
+from cadence.sinks.files import latest_version, replace_partitions, version_path
 from cadence.sources import stage_event_log
 
-# Stored songplay rows keep the item that supplied them, so a later copy with a smaller
-# item can replace them, and the day of month that sub-partitions each month.
+# What a play key takes from its play; of several plays, the first in this order supplies it.
+CHOSEN_PLAY = ["item_in_session", "level", "location", "user_agent", "song", "artist", "length", "song_id", "artist_id"]
+# Stored songplay rows keep all of it, the day that sub-partitions each month, and their batch.
 STORED_SONGPLAYS = schemas._struct(
-    *[(f.name, f.dataType) for f in schemas.SONGPLAYS.fields], ("day", schemas.I), ("item_in_session", schemas.I)
+    *[(f.name, f.dataType) for f in schemas.SONGPLAYS.fields], ("item_in_session", schemas.I), ("song", schemas.S),
+    ("artist", schemas.S), ("length", schemas.D), ("day", schemas.I), ("batch", schemas.L),
 )
 PLAY_KEYS = schemas._struct(("ts", schemas.L), ("user_id", schemas.I), ("session_id", schemas.I), ("day", schemas.DT))
 HOURLY = schemas._struct(("hour_start", schemas.TS), ("plays", schemas.L), ("listeners", schemas.L), ("day", schemas.DT))
-BATCH_ID_SHIFT = 32
+# Room for 2**40 plays in a batch and eight million batches.
+BATCH_ID_SHIFT = 40
 
 
 def read_log_stream(spark: SparkSession, source: str, fmt: str = "json", max_files: int | None = None) -> DataFrame:
@@ -59,46 +62,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_songplays_batch(batch_raw: DataFrame, batch_id: int, songs: DataFrame, table_path: str) -> None:
-    """Merge one batch of raw log rows into the stored fact at ``table_path``.
+    """Add one batch of raw log rows to the stored fact at ``table_path``.
 
-    The stored fact is partitioned by year and month, and below them by day of month, so a
-    batch rewrites only the days its plays fall on (a day's files plus a few late lines),
-    not whole months.
+    Each batch has a folder of its own, so a batch never rewrites what earlier ones stored, and
+    a replay after a crash replaces only what the same batch had written.
     """
-    spark = batch_raw.sparkSession
     keyed = star.resolve_songs(star.distinct_plays(star.plays(stage_event_log(batch_raw))), songs)
     day = epoch_day(F.col("ts"))
     rows = keyed.select(
-        epoch_to_timestamp("ts").alias("start_time"), "ts", "user_id", "level", "song_id", "artist_id",
-        "session_id", "location", "user_agent", F.year(day).alias("year"), F.month(day).alias("month"),
-        F.dayofmonth(day).alias("day"), "item_in_session",
+        "*", epoch_to_timestamp("ts").alias("start_time"), F.year(day).alias("year"), F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
     )
     # Ids depend only on the batch and the key's position in it, so a replay reproduces them.
     rows = surrogate_key(rows, ["ts", "user_id", "session_id"], "songplay_id", batch_id << BATCH_ID_SHIFT)
-    days = [(r["year"], r["month"], r["day"]) for r in rows.select("year", "month", "day").distinct().collect()]
-    if not days:
-        return
-    incoming = rows.select(*STORED_SONGPLAYS.fieldNames())
-    if _exists(spark, table_path):
-        wanted = F.lit(False)
-        for y, m, d in days:
-            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-        current = read_back(spark, table_path, STORED_SONGPLAYS).where(wanted)
-        incoming = current.unionByName(incoming)
-    keys = ["start_time", "user_id", "session_id"]
-    chosen = F.struct("item_in_session", "level", "location", "user_agent", "song_id", "artist_id")
-    merged = (
-        incoming.groupBy(*keys, "year", "month", "day")
-        .agg(F.min("songplay_id").alias("songplay_id"), F.min(chosen).alias("_p"))
-        .select(
-            "songplay_id", *keys, "year", "month", "day",
-            *[F.col(f"_p.{c}").alias(c) for c in ("item_in_session", "level", "location", "user_agent", "song_id", "artist_id")],
-        )
-        .select(*STORED_SONGPLAYS.fieldNames())
-    )
-    # The merged rows are read from the table being replaced, so they are written out first.
-    merged = materialize(merged, "songplays_batch")
-    replace_partitions(merged, table_path, ["year", "month", "day"])
+    rows = rows.select(*[c for c in STORED_SONGPLAYS.fieldNames() if c != "batch"])
+    write_table(rows, f"{table_path.rstrip('/')}/batch={batch_id}", "overwrite", ["year", "month", "day"], rebalance=False)
 
 
 def start_songplays_stream(
@@ -123,8 +101,18 @@ def start_songplays_stream(
 
 
 def read_songplays(spark: SparkSession, table_path: str) -> DataFrame:
-    """The incrementally loaded fact with its published columns."""
-    return read_back(spark, table_path, STORED_SONGPLAYS).select(*schemas.SONGPLAYS.fieldNames())
+    """The incrementally loaded fact with its published columns, one row per play key.
+
+    Copies of a play that came in several batches are reduced by the rule that a single batch
+    follows. A filter on year and month reaches the stored partitions.
+    """
+    if not _exists(spark, table_path):
+        return spark.createDataFrame([], schemas.SONGPLAYS)
+    keys = ["start_time", "user_id", "session_id", "year", "month"]
+    picked = read_back(spark, table_path, STORED_SONGPLAYS).groupBy(*keys).agg(
+        F.min("songplay_id").alias("songplay_id"), F.min(F.struct(*CHOSEN_PLAY)).alias("_p")
+    )
+    return picked.select("songplay_id", *keys, "_p.*").select(*schemas.SONGPLAYS.fieldNames())
 
 
 # ---- user dimension ------------------------------------------------------------------------

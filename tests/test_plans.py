@@ -34,3 +34,6 @@ def test_key_lookup_reads_one_bucket(spark):
     df = lookups.lookup_session_item(table, first.session_id, first.item_in_session)
     executed = _plan(df)
     assert "SelectedBucketsCount: 1 out of" in executed
+    table = spark.table(names["user_session"])
+    first = table.select("user_id", "session_id").first()
+    assert "SelectedBucketsCount: 1 out of" in _plan(lookups.lookup_user_session(table, first.user_id, first.session_id))

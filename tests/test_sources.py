@@ -8,7 +8,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cadence.schemas import RAW_EVENT_LOG, RAW_SONG_FILE
+from cadence import operations
+from cadence.plans import loads
+from cadence.schemas import RAW_EVENT_LOG, RAW_SONG_FILE, SONGS
 from cadence.sources import (
     parse_code_lists,
     read_city_demographics,
@@ -17,7 +19,9 @@ from cadence.sources import (
     read_song_files,
     stage_event_csv,
 )
+from cadence.sources.staging import load_json_by_name
 
+from .conftest import data_dir
 from .fixtures import GOLDEN_EVENTS, GOLDEN_SONGS
 
 
@@ -133,3 +137,23 @@ def test_json_paths_staging(spark):
     rows = read_json_paths(spark, folder, target, ["$.userId", "$.page"]).collect()
     assert sorted((r.user_id, r.page) for r in rows if r.page) == [(5, "Home"), (12, "NextSong")]
     assert len(rows) == 3
+
+
+def test_json_is_loaded_into_a_typed_table_by_key_name(spark):
+    # Made-up objects: keys in another order and case, a missing one, and a value that fits no number.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/in/a")
+    with open(f"{root}/in/a/songs.json", "w", encoding="utf-8") as f:
+        f.write('{"Year": 1999, "song_id": "S1", "duration": 218.93179}\n{"song_id": "S2", "Year": "soon"}\n')
+    loads.reset_tables(spark, "json_by_name", root, {"songs": SONGS})
+    for _ in range(2):
+        load_json_by_name(spark, f"{root}/in", ["song_id", "Year", "duration"], "json_by_name.songs")
+    rows = sorted(tuple(r) for r in spark.table("json_by_name.songs").collect())
+    assert rows == [("S1", None, None, 1999, 218.93179), ("S2", None, None, None, None)]
+
+
+def test_csv_text_becomes_typed_with_its_time(spark):
+    rows = operations.coerce_types(spark, data_dir("sf0.001"))
+    assert rows.schema["start_time"].dataType.typeName() == "timestamp"
+    assert rows.where("ts IS NOT NULL AND (start_time IS NULL OR unix_millis(start_time) <> ts)").isEmpty()
+    assert not rows.where("start_time IS NOT NULL").isEmpty()

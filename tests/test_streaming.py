@@ -55,6 +55,34 @@ def test_replayed_and_late_batches(spark):
     assert sorted(map(tuple, streaming.read_songplays(spark, table).collect())) == before
 
 
+def test_tied_plays_give_the_same_row_in_one_batch_or_two(spark):
+    # Made-up plays of one user at one instant and item; song ids and titles sort differently.
+    first = dict(zip(NAMES, GOLDEN_EVENTS[0]), song="A", artist="X", length=1.0)
+    tied = [tuple(first.values()), tuple({**first, "song": "B"}.values())]
+    songs = spark.createDataFrame(
+        [("A", "X", 1.0, "S9", "R9"), ("B", "X", 1.0, "S1", "R1")],
+        "title string, artist_name string, duration double, song_id string, artist_id string",
+    )
+    found = []
+    for batches in ([tied], [tied[:1], tied[1:]], [tied[1:], tied[:1]]):
+        table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "songplays")
+        for i, rows in enumerate(batches):
+            merge_songplays_batch(_batch(spark, rows), i, songs, table)
+        found.append([(r.songplay_id, r.song_id) for r in streaming.read_songplays(spark, table).collect()])
+    assert found == [[(0, "S9")]] * 3
+
+
+def test_a_batch_leaves_the_files_of_earlier_ones_alone(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "songplays")
+    songs = stage_song_catalog(golden_songs(spark))
+    assert streaming.read_songplays(spark, table).collect() == []
+    merge_songplays_batch(_batch(spark, GOLDEN_EVENTS[:4]), 0, songs, table)
+    held = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(table) for f in files if f.endswith("parquet")}
+    merge_songplays_batch(_batch(spark, GOLDEN_EVENTS), 1, songs, table)
+    now = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(table) for f in files if f.endswith("parquet")}
+    assert held and held.items() <= now.items()
+
+
 def test_users_take_latest_level_by_play_order(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     users = os.path.join(root, "users")

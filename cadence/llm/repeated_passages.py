@@ -115,6 +115,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     heads = materialize(suffix_heads(docs, length), "suffix-heads")
     several = heads.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
+    # Stored first, so that the join below has no aggregate on a side and Spark can split a head
+    # with very many suffixes over tasks.
+    several = materialize(several, "several-heads")
     members = materialize(heads.join(several, "head"), "repeated-heads")
 
     stretches = members.groupBy("head", "stretch").agg(

@@ -96,7 +96,7 @@ def block_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> li
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.98, sample_rows: int = 16384, subspaces: int = 8, codes: int = 64, block: int = 1024
+    vectors: DataFrame, cosine: float = 0.98, sample_rows: int = 16384, lists: int = 16, subspaces: int = 8, codes: int = 64, block: int = 1024
 ) -> DataFrame:
     """Group vectors of the same label by cosine similarity.
 
@@ -108,6 +108,8 @@ def near_duplicate_vectors(
     Vectors that are null or zero, hold a null, an infinity or NaN, or have another length than
     most, and those with a null label, are linked with nothing. An empty table gives no rows.
     ``sample_rows`` bounds what the quantiser is fitted on; every vector is coded and searched.
+    A query is copied to each of the ``lists`` within its reach, about a constant share of them:
+    more lists compare little less and copy more.
     """
     values = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -117,8 +119,10 @@ def near_duplicate_vectors(
     if not lengths:
         alone = F.col("vec_id").cast("long")
         return vectors.select(alone.alias("vec_id"), F.lit(0).cast("long").alias("n_links"), alone.alias("component_id"), F.lit(True).alias("kept"))
-    width, rows = lengths[0]["n"], lengths[0]["count"]
+    width = lengths[0]["n"]
     usable = usable.where(F.size("embedding") == width)
+    # Numbers travel as narrow as they came; cosines are taken in double precision.
+    number = "<f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "<f8"
 
     def unit(batch_column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raw = batch_column.flatten().to_numpy().reshape(-1, width)
@@ -127,8 +131,7 @@ def near_duplicate_vectors(
 
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()
     _, sample = unit(sample.column(0).combine_chunks())
-    lists = max(1, min(math.isqrt(rows), len(sample) // 16))
-    quantiser = Quantiser(sample, lists, min(subspaces, width), codes)
+    quantiser = Quantiser(sample, max(1, min(lists, len(sample) // 16)), min(subspaces, width), codes)
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +141,7 @@ def near_duplicate_vectors(
                 raw, x = unit(part.column(2))
                 own, code, error = quantiser.encode(x)
                 query, list_ = quantiser.probes(x, reach)
-                packed = pa.array([r.tobytes() for r in raw], pa.binary())
+                packed = pa.array([r.tobytes() for r in raw.astype(number)], pa.binary())
                 codes_ = pa.array([r.tobytes() for r in code], pa.binary())
                 for query_side, row, to in ((False, np.arange(len(x)), own), (True, query, list_)):
                     take = pa.array(row)
@@ -161,7 +164,7 @@ def near_duplicate_vectors(
                 sides = []
                 for k in (1, 2):
                     ids, raw, code, error = batch.column(k)[i].values.flatten()
-                    raw = np.frombuffer(b"".join(raw.to_pylist())).reshape(-1, width)
+                    raw = np.frombuffer(b"".join(raw.to_pylist()), number).astype(float).reshape(-1, width)
                     code = np.frombuffer(b"".join(code.to_pylist()), np.uint8).reshape(len(raw), -1)
                     scaled = raw / np.abs(raw).max(axis=1, keepdims=True)
                     sides.append((np.asarray(ids), scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True)), code, np.asarray(error)))

@@ -3,6 +3,7 @@
 Each job takes the raw inputs as DataFrames and an output root folder, writes its tables
 below that root and returns one row per written table with its row count, counted from
 what was written. Re-running a job replaces its tables (append is an explicit option).
+Intermediate rows are removed when a job's last table is written.
 
 * ``lake_star_load``: star tables with lake rules, as partitioned Parquet.
 * ``warehouse_star_load``: typed staging tables, then insert-select of distinct rows.
@@ -31,8 +32,8 @@ from cadence import schemas
 from cadence.operators import insert_ignore, nonempty_report, run_gate, surrogate_key, upsert_columns
 from cadence.plans import arrivals as arr
 from cadence.plans import lookups, star
-from cadence.sinks import create_namespace, publish_version, read_back, write_csv_quoted, write_table
-from cadence.sinks.files import materialize, replace_partitions
+from cadence.sinks import create_namespace, create_table, publish_version, read_back, write_csv_quoted, write_table
+from cadence.sinks.files import intermediates_removed, materialize, replace_partitions
 from cadence.sources import stage_event_log, stage_song_catalog
 
 
@@ -54,6 +55,7 @@ def stage_once(df: DataFrame) -> DataFrame:
 # ---- star schema jobs ------------------------------------------------------------------
 
 
+@intermediates_removed()
 def lake_star_load(spark: SparkSession, events_raw: DataFrame, songs_raw: DataFrame, root: str) -> DataFrame:
     """Lake rules: songs by (year, artist_id), artists and users flat, time and songplays by
     (year, month); songplays are plays inner-joined on title and artist name."""
@@ -74,6 +76,9 @@ def lake_star_load(spark: SparkSession, events_raw: DataFrame, songs_raw: DataFr
     return _counts(written)
 
 
+# Columns by which catalog tables are partitioned; tables not named here aren't.
+PARTITIONS = {"songplays": ["year", "month"]}
+
 WAREHOUSE_DDL = {
     "staging_events": schemas.STAGED_EVENTS,
     "staging_songs": schemas.STAGED_SONGS,
@@ -91,9 +96,10 @@ def reset_tables(spark: SparkSession, namespace: str, root: str, ddl: Mapping[st
     for name, schema in ddl.items():
         full = f"`{namespace}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.catalog.createTable(f"{namespace}.{name}", path=f"{_root(root)}/{name}", source="parquet", schema=schema)
+        create_table(spark, f"{namespace}.{name}", f"{_root(root)}/{name}", schema, PARTITIONS.get(name, ()))
 
 
+@intermediates_removed()
 def warehouse_star_load(
     spark: SparkSession, events_raw: DataFrame, songs_raw: DataFrame, root: str, namespace: str = "warehouse"
 ) -> DataFrame:
@@ -113,10 +119,11 @@ def warehouse_star_load(
         "time": star.dim_time(plays),
     }
     for name, df in builds.items():
-        df.select(*WAREHOUSE_DDL[name].fieldNames()).write.insertInto(t[name], overwrite=True)
+        publish_version(spark, t[name], df.select(*WAREHOUSE_DDL[name].fieldNames()), f"{_root(root)}/{name}", PARTITIONS.get(name, ()))
     return _counts({name: spark.table(full) for name, full in t.items()})
 
 
+@intermediates_removed()
 def hourly_star_load(
     spark: SparkSession,
     events_raw: DataFrame,
@@ -171,7 +178,7 @@ def hourly_star_load(
         if mode == "append" and spark.catalog.tableExists(table):
             df.select(*spark.table(table).columns).write.insertInto(table)
         else:
-            publish_version(spark, table, df, f"{root}/{name}", ["year", "month"] if name == "songplays" else ())
+            publish_version(spark, table, df, f"{root}/{name}", PARTITIONS.get(name, ()))
     return checked.select("table_name", F.col("check_value").alias("row_count"))
 
 
@@ -199,6 +206,7 @@ def empty_users(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.USERS_TRACKED)
 
 
+@intermediates_removed()
 def upsert_star_load(
     spark: SparkSession, events_raw: DataFrame, songs_raw: DataFrame, root: str, namespace: str = "rowstore"
 ) -> DataFrame:
@@ -213,7 +221,7 @@ def upsert_star_load(
     def merge(name: str, batch: DataFrame, keys: list[str], order: list[str], unique: bool = False) -> None:
         target = spark.table(t[name])
         merged = insert_ignore(target, batch, keys, order, batch_unique=unique)
-        publish_version(spark, t[name], merged, f"{root}/{name}")
+        publish_version(spark, t[name], merged, f"{root}/{name}", PARTITIONS.get(name, ()))
 
     merge("songs", songs.select(*schemas.SONGS.fieldNames(), "file_name"), ["song_id"], ["file_name"])
     artists = songs.select(
@@ -232,6 +240,7 @@ def upsert_star_load(
 # ---- lookup and arrivals jobs ----------------------------------------------------------
 
 
+@intermediates_removed()
 def lookup_tables_load(
     spark: SparkSession, csv_raw: DataFrame, root: str, namespace: str = "lookups", buckets: int | None = None
 ) -> DataFrame:
@@ -284,6 +293,7 @@ def month_folder(year: int, month: int, root: str = "log_data") -> str:
     return f"{root}/{year:04d}/{month:02d}/"
 
 
+@intermediates_removed()
 def star_month_backfill(
     spark: SparkSession, month_events_raw: DataFrame, songs_raw: DataFrame, table_path: str, folder: str
 ) -> DataFrame:
@@ -316,6 +326,7 @@ def star_month_backfill(
     return read_back(spark, table_path, schemas.SONGPLAYS).where(touched)
 
 
+@intermediates_removed()
 def arrivals_month_refresh(
     spark: SparkSession, month_raw: DataFrame, table_path: str, year: int, month: int
 ) -> DataFrame:
@@ -363,6 +374,7 @@ def users_level_upsert(spark: SparkSession, target: DataFrame, batch_plays: Data
     return spark.table(table)
 
 
+@intermediates_removed()
 def songplays_append(spark: SparkSession, table_path: str, batch_fact: DataFrame) -> DataFrame:
     """Append the batch's plays whose key is not yet in the fact, numbering them after the
     largest existing id in key order. Existing partitions are not rewritten, and keys are

@@ -2,6 +2,8 @@
 
 from cadence.sinks.files import (
     create_namespace,
+    create_table,
+    intermediates_removed,
     materialize,
     publish_version,
     read_back,
@@ -10,4 +12,14 @@ from cadence.sinks.files import (
     write_table,
 )
 
-__all__ = ["create_namespace", "materialize", "publish_version", "read_back", "write_clustered", "write_csv_quoted", "write_table"]
+__all__ = [
+    "create_namespace",
+    "create_table",
+    "intermediates_removed",
+    "materialize",
+    "publish_version",
+    "read_back",
+    "write_clustered",
+    "write_csv_quoted",
+    "write_table",
+]

@@ -8,7 +8,9 @@ directories, so a hot value neither stalls one task nor makes many tiny files.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,16 +44,41 @@ def write_table(
     return path
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+# The folders that each open block of intermediates_removed has made, outermost first.
+_made: ContextVar[tuple[list[tuple[SparkSession, str]], ...]] = ContextVar("made", default=())
+
+
+def materialize(df: DataFrame, label: str = "stage", keep: bool = False) -> DataFrame:
     """Write ``df`` as Parquet into a new folder below the shared checkpoint folder and read
     it back: the lineage is cut, later steps read compact columnar rows instead of
-    recomputing (or re-parsing) their inputs, and a lost executor resumes from the files."""
+    recomputing (or re-parsing) their inputs, and a lost executor resumes from the files.
+
+    Within :func:`intermediates_removed` the folder is removed at the end of the block;
+    ``keep`` leaves it to the block around that one, or for good if there is none."""
     spark = df.sparkSession
     path = run_folder(spark, f"materialized/{label}")
+    blocks = _made.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediates_removed() -> Iterator[None]:
+    """At the end of the block, or of each call of a function decorated with it, remove what
+    :func:`materialize` wrote inside. No DataFrame that is used later may read from it."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _made.set((*_made.get(), made))
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for spark, path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> str:
     """Overwrite only the partitions that ``df`` has rows for; other partitions are kept."""
     writer_df = df.hint("rebalance", *partition_by) if rebalance else df
@@ -90,19 +117,34 @@ def publish_version(
     """
     path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
     write_table(df, path, "overwrite", partition_by)
-    quoted = ".".join(f"`{p}`" for p in table.split("."))
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {quoted}")
+        spark.sql(f"ALTER TABLE {_quoted(table)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.catalog.createTable(table, path=path, source="parquet")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {quoted}")
+        create_table(spark, table, path, df.schema, partition_by)
     return path
 
 
+def _quoted(table: str) -> str:
+    return ".".join(f"`{part}`" for part in table.split("."))
+
+
+def create_table(spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Create the Parquet table ``table`` over the files at ``path``.
+
+    Its partitions are those found there, not a list in the catalog: a changed location
+    switches all of them at once, and none of the old ones stays."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    listed = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(listed)
+    spark.conf.set(listed, "false")
+    try:
+        spark.sql(f"CREATE TABLE {_quoted(table)} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    finally:
+        spark.conf.set(listed, before)
+
+
 def write_csv_quoted(df: DataFrame, path: str) -> str:
     """Write CSV with a header and every field quoted; spaces kept; quotes doubled.
 

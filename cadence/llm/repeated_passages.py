@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.words import BASE, BYTE_VALUES, INVERSE, mix, powers, text_slices
-from cadence.sinks.files import materialize
+from cadence.sinks.files import intermediates_removed, materialize
 
 GRAM = 8
 # Windows of one text that are hashed at a time.
@@ -113,12 +113,13 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     ``docs`` has doc_id and text, without null or repeated ids.
     """
-    heads = materialize(suffix_heads(docs, length), "suffix-heads")
-    several = heads.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
-    # Stored first, so that the join below has no aggregate on a side and Spark can split a head
-    # with very many suffixes over tasks.
-    several = materialize(several, "several-heads")
-    members = materialize(heads.join(several, "head"), "repeated-heads")
+    with intermediates_removed():
+        heads = materialize(suffix_heads(docs, length), "suffix-heads")
+        several = heads.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
+        # Stored first, so that the join below has no aggregate on a side and Spark can split a
+        # head with very many suffixes over tasks.
+        several = materialize(several, "several-heads")
+        members = materialize(heads.join(several, "head"), "repeated-heads", keep=True)
 
     stretches = members.groupBy("head", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import mixing, near_duplicates, packing, personal_data, quality_rules
-from cadence.sinks.files import materialize
+from cadence.sinks.files import intermediates_removed, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,5 +64,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        with intermediates_removed():
+            docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"), keep=True)
     return docs

@@ -12,7 +12,8 @@ from cadence import queries
 from cadence.operators.quality import DataQualityError
 from cadence.plans import loads, star
 from cadence.schemas import ARTISTS
-from cadence.sinks import create_namespace, publish_version, write_table
+from cadence.session import shared_folder
+from cadence.sinks import create_namespace, intermediates_removed, materialize, publish_version, write_table
 from cadence.sources import read_table, stage_event_log, stage_song_catalog
 
 from .conftest import data_dir
@@ -102,3 +103,26 @@ def test_an_empty_hourly_load_changes_no_table(spark):
     fact, time = spark.table("hourly_e.songplays"), spark.table("hourly_e.time")
     assert fact.count() > plays and fact.select("songplay_id").distinct().count() == fact.count()
     assert time.select("start_time").distinct().count() == time.count()
+
+
+def test_switching_a_partitioned_table_leaves_no_stale_partition(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    create_namespace(spark, "switched", root)
+    for rows in ([(1, "a"), (2, "b")], [(3, "b"), (4, "c")]):
+        publish_version(spark, "switched.t", spark.createDataFrame(rows, "x int, p string"), f"{root}/t", ["p"])
+        assert sorted(map(tuple, spark.table("switched.t").collect())) == rows
+
+
+def test_intermediates_go_at_the_end_of_their_block_and_kept_ones_with_the_next(spark):
+    def stored(label):
+        folder = f"{shared_folder(spark)}/materialized/{label}".removeprefix("file:")
+        return len(os.listdir(folder)) if os.path.isdir(folder) else 0
+
+    with intermediates_removed():
+        with intermediates_removed():
+            materialize(spark.range(3), "inner-rows")
+            kept = materialize(spark.range(5), "kept-rows", keep=True)
+            assert (stored("inner-rows"), stored("kept-rows")) == (1, 1)
+        assert (stored("inner-rows"), stored("kept-rows")) == (0, 1)
+        assert kept.count() == 5
+    assert stored("kept-rows") == 0

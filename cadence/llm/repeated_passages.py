@@ -12,8 +12,10 @@ the same anchor at the same offset, and at least half a window follows it. The d
 1. the half window after the anchor;
 2. the whole stretch of text that the windows with this anchor cover: where it is equal, all
    these windows are equal, without looking at any one;
-3. each single window, only for anchors whose stretches differ within a group, which lie near
-   the ends of a repeated passage; a single stretch stands for all equal ones.
+3. the text shared by each run of neighbouring windows, only for anchors whose stretches differ
+   within a group, which lie near the ends of a repeated passage; a single stretch stands for
+   all equal ones;
+4. each single window, only in runs whose shared text repeats.
 
 Strings are compared by 64-bit hashes, each digit within the groups of the one before.
 """
@@ -33,6 +35,8 @@ from cadence.sinks.files import intermediates_removed, materialize
 GRAM = 8
 # Windows of one text that are hashed at a time.
 CHUNK = 1 << 19
+# Neighbouring windows that the third digit takes together.
+RUN = 16
 
 
 class Hashes:
@@ -70,16 +74,18 @@ def sliding_argmin(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For each anchor of a text: its first window, the number of windows, and two digits."""
+    """For each anchor of a text: its first window, the number of windows, the anchor's offset
+    in the first, and two digits."""
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     half = length // 2
     hashes = Hashes(data)
     grams = np.arange(len(data) - length + half - GRAM + 1)
     elected = sliding_argmin(hashes.of(grams, grams + GRAM), half - GRAM + 1)[: len(data) - length + 1]
     first = np.flatnonzero(np.concatenate([[True], elected[1:] != elected[:-1]]))
     anchor, count = elected[first], np.diff(np.append(first, len(elected)))
-    return first, count, hashes.of(anchor, anchor + length - half), hashes.of(first, first + count - 1 + length)
+    head, stretch = hashes.of(anchor, anchor + length - half), hashes.of(first, first + count - 1 + length)
+    return first, count, anchor - first, head, stretch
 
 
 def _texts(batch: pa.RecordBatch, column: int, length: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -92,7 +98,7 @@ def _texts(batch: pa.RecordBatch, column: int, length: int) -> Iterator[tuple[in
 
 
 def suffix_heads(docs: DataFrame, length: int) -> DataFrame:
-    """The anchors of all texts: doc_id, first window, number of windows, two digits."""
+    """The anchors of all texts: doc_id, first window, number of windows, the anchor's offset, two digits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,11 +107,12 @@ def suffix_heads(docs: DataFrame, length: int) -> DataFrame:
             if found:
                 owner = np.repeat([ids[f[0]] for f in found], [len(f[2]) for f in found])
                 start = np.concatenate([f[2] + f[1] for f in found])
-                rest = [np.concatenate([f[k] for f in found]).astype(np.int64) for k in (3, 4, 5)]
-                columns = [owner, start, rest[0].astype(np.int32), *rest[1:]]
-                yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "windows", "head", "stretch"])
+                rest = [np.concatenate([f[k] for f in found]).astype(np.int64) for k in (3, 4, 5, 6)]
+                columns = [owner, start, *[c.astype(np.int32) for c in rest[:2]], *rest[2:]]
+                names = ["doc_id", "start", "windows", "anchor", "head", "stretch"]
+                yield pa.record_batch([pa.array(c) for c in columns], names)
 
-    return docs.mapInArrow(run, "doc_id long, start long, windows int, head long, stretch long")
+    return docs.mapInArrow(run, "doc_id long, start long, windows int, anchor int, head long, stretch long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -122,7 +129,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         members = materialize(heads.join(several, "head"), "repeated-heads", keep=True)
 
     stretches = members.groupBy("head", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one")
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows", "anchor")).alias("one")
     )
     stretches = materialize(stretches, "stretches")
     whole = members.join(stretches.where("copies > 1").select("head", "stretch"), ["head", "stretch"])
@@ -131,34 +138,50 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     unequal = stretches.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
     single = stretches.join(unequal, "head").select("one.*", "head", (F.col("copies") == 1).alias("open"))
     # Not stored: both uses and the caller's own join read one exchange of the texts.
-    windows = single_windows(docs, single, length)
-    found = windows.groupBy("head", "window").agg(F.count("*").alias("n")).where("n > 1").select("head", "window")
-    parts = windows.where("open").drop("open").join(found, ["head", "window"])
+    runs = materialize(window_digits(docs, single, length, RUN), "window-runs")
+    windows = window_digits(docs, runs.join(repeated(runs), ["head", "digit"]), length, 1)
+    parts = windows.where("open").join(repeated(windows), ["head", "digit"])
     return whole.union(parts.select("doc_id", "start", (F.col("start") + length).alias("end")))
 
 
-def single_windows(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
-    """Each window of the ``chosen`` stretches, with its hash."""
-    per_doc = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "head", "open")).alias("chosen"))
+def repeated(digits: DataFrame) -> DataFrame:
+    """The digits that several suffixes of a head have."""
+    return digits.groupBy("head", "digit").agg(F.count("*").alias("n")).where("n > 1").select("head", "digit")
+
+
+def window_digits(docs: DataFrame, chosen: DataFrame, length: int, size: int) -> DataFrame:
+    """The windows of the ``chosen`` stretches in runs of up to ``size``, each with a hash of
+    the text that all windows of a full run share.
+
+    Runs are counted from the anchor, so equal windows lie in runs with an equal digit."""
+    fields = ["start", "windows", "anchor", "head", "open"]
+    per_doc = chosen.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("chosen"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                start, count, head, open_ = (np.asarray(c) for c in batch.column(2)[i].values.flatten())
+                columns = [np.asarray(c) for c in batch.column(2)[i].values.flatten()]
                 text = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
-                order = np.argsort(start)
-                start, count, head, open_ = start[order], count[order].astype(np.int64), head[order], open_[order]
+                order = np.argsort(columns[0])
+                start, count, anchor, head, open_ = (c[order].astype(np.int64) for c in columns)
+                # Runs by their distance before the anchor, from the farthest window to the nearest.
+                far, near = anchor // size, (anchor - count + 1) // size
                 for part in np.array_split(np.arange(len(start)), -(-int(count.sum()) // CHUNK)):
-                    n = count[part]
-                    at = np.repeat(start[part], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    low, high = int(at.min()), int(at.max()) + length
-                    window = Hashes(text[low:high]).of(at - low, at - low + length)
-                    columns = [np.full(len(at), batch.column(0)[i].as_py()), at, np.repeat(head[part], n), window.astype(np.int64)]
-                    columns = [pa.array(c) for c in [*columns, np.repeat(open_[part], n)]]
-                    yield pa.record_batch(columns, ["doc_id", "start", "head", "window", "open"])
+                    n = (far - near + 1)[part]
+                    own = np.repeat(part, n)
+                    k = far[own] - (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
+                    place = start[own] + anchor[own]
+                    first, last = place - k * size - size + 1, place - k * size
+                    low, high = max(int(first.min()), 0), int(first.max()) + length
+                    digit = Hashes(text[low:high]).of(last - low, first - low + length)
+                    begin = np.maximum(first, start[own])
+                    windows = np.minimum(last, start[own] + count[own] - 1) - begin + 1
+                    found = [np.full(len(k), batch.column(0)[i].as_py()), begin, windows.astype(np.int32)]
+                    found += [(place - begin).astype(np.int32), head[own], digit.astype(np.int64), open_[own] == 1]
+                    yield pa.record_batch([pa.array(c) for c in found], ["doc_id", *fields[:4], "digit", "open"])
 
     joined = docs.join(per_doc, "doc_id").select("doc_id", F.col("text").cast("binary"), "chosen")
-    return joined.mapInArrow(run, "doc_id long, start long, head long, window long, open boolean")
+    return joined.mapInArrow(run, "doc_id long, start long, windows int, anchor int, head long, digit long, open boolean")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:

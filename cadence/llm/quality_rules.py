@@ -33,8 +33,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kept = [c for c in docs.columns if c not in STATISTICS]
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    step1 = docs.select(*kept, words(F.col("text")).alias("_words"), lines.alias("_lines"))
+    step1 = docs.select(*kept, words(F.col("text")).alias("_words"), _lines(text).alias("_lines"))
     hashed = F.transform("_words", lambda w: F.xxhash64(w))
     step2 = step1.select(
         *kept,
@@ -62,6 +61,11 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     return step7.select(*kept, F.inline(F.array(F.struct(*measured))))
 
 
+def _lines(text: Column) -> Column:
+    """The lines of ``text`` that have a word."""
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+
+
 def _joined(left: str, right: str, shift: int) -> Column:
     """Hashes of longer windows: each of ``left`` with the one of ``right`` ``shift`` further."""
     n = F.greatest(F.size(right) - shift, F.lit(0))
@@ -82,10 +86,19 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def repeats_lines() -> Column:
+    """Two or more lines equal earlier ones and hold over 30% of the characters of all lines.
+
+    Characters count, not lines: a long text of few lines may well end as it began."""
+    every = F.length(F.array_join(_lines(F.col("text")), ""))
+    once = F.length(F.array_join(F.array_distinct(_lines(F.col("text"))), ""))
+    return (F.col("n_dup_lines") >= 2) & (10 * (every - once).cast("long") > 3 * every.cast("long"))
+
+
 RULES = (
     Rule("short_or_repetitive", base_failed, base=True),
     Rule("symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
-    Rule("repeated_lines", lambda: 10 * F.col("n_dup_lines") > 3 * F.size(F.split("text", "\n"))),
+    Rule("repeated_lines", repeats_lines),
     Rule("word_length", lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 14 * F.col("n_words"))),
     Rule("shouting", lambda: 2 * F.regexp_count("text", F.lit(r"\p{Lu}")) > F.col("word_chars")),
     Rule("few_letters", lambda: 2 * F.regexp_count("text", F.lit(r"\p{L}+")) < F.col("n_words")),

@@ -95,6 +95,17 @@ def test_quality_rules_judge_odd_texts(spark, docs):
     assert tuple(got)[2:] == (17, 18, 2, 1, 12)
 
 
+def test_repeated_lines_count_by_their_characters(spark):
+    refrain = prose(20, 6)
+    rows = [
+        (1, "\n".join([refrain, prose(21, 120), refrain])),
+        (2, "\n".join([refrain, "the end", prose(22, 120), refrain, "the end"])),
+        (3, "\n".join(f"{word}\nread more of this" for word in prose(23, 12).split())),
+    ]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.rejected_by for r in found.collect()} == {1: None, 2: None, 3: "repeated_lines"}
+
+
 def test_packing_keeps_every_capacity_and_id(docs, texts):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer

@@ -95,19 +95,27 @@ def block_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> li
     return out
 
 
+def by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows for each length of their vectors, which are in the third column."""
+    length = rows.column(2).value_lengths().to_numpy()
+    for width in np.unique(length):
+        yield int(width), rows.filter(pa.array(length == width))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, cosine: float = 0.98, sample_rows: int = 16384, lists: int = 16, subspaces: int = 8, codes: int = 64, block: int = 1024
 ) -> DataFrame:
-    """Group vectors of the same label by cosine similarity.
+    """Group vectors of the same label and length by cosine similarity.
 
     ``vectors`` has vec_id, embedding (array of numbers) and label. Returns a row for each
     row: vec_id, ``n_links`` (other vectors with a cosine of at least ``cosine``, in double
     precision), ``component_id`` (the smallest vec_id reachable over links, itself included)
     and ``kept`` (whether that is its own).
 
-    Vectors that are null or zero, hold a null, an infinity or NaN, or have another length than
-    most, and those with a null label, are linked with nothing. An empty table gives no rows.
-    ``sample_rows`` bounds what the quantiser is fitted on; every vector is coded and searched.
+    Vectors that are null or zero or hold a null, an infinity or NaN, and those with a null
+    label, are linked with nothing. An empty table gives no rows. Each length has a quantiser
+    and lists of its own, for which the table is read once more. ``sample_rows`` bounds what a
+    quantiser is fitted on; every vector is coded and searched.
     A query is copied to each of the ``lists`` within its reach, about a constant share of them:
     more lists compare little less and copy more.
     """
@@ -115,39 +123,42 @@ def near_duplicate_vectors(
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
     usable = usable.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), values.alias("embedding"))
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    if not lengths:
+    widths = sorted(r["n"] for r in usable.select(F.size("embedding").alias("n")).distinct().collect())
+    if not widths:
         alone = F.col("vec_id").cast("long")
         return vectors.select(alone.alias("vec_id"), F.lit(0).cast("long").alias("n_links"), alone.alias("component_id"), F.lit(True).alias("kept"))
-    width = lengths[0]["n"]
-    usable = usable.where(F.size("embedding") == width)
     # Numbers travel as narrow as they came; cosines are taken in double precision.
     number = "<f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "<f8"
 
-    def unit(batch_column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def unit(batch_column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         raw = batch_column.flatten().to_numpy().reshape(-1, width)
         scaled = raw / np.abs(raw).max(axis=1, keepdims=True)
         return raw, scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True))
 
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()
-    _, sample = unit(sample.column(0).combine_chunks())
-    quantiser = Quantiser(sample, max(1, min(lists, len(sample) // 16)), min(subspaces, width), codes)
+    quantisers, first_list, homes = {}, {}, []
+    for width in widths:
+        alike = usable.where(F.size("embedding") == width)
+        sample = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()
+        _, sample = unit(sample.column(0).combine_chunks(), width)
+        quantisers[width] = Quantiser(sample, max(1, min(lists, len(sample) // 16)), min(subspaces, width), codes)
+        # Lists are numbered over all lengths, so vectors of different lengths never share one.
+        first_list[width] = len(homes)
+        homes += [(width, i) for i in range(len(quantisers[width].centres))]
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                raw, x = unit(part.column(2))
-                own, code, error = quantiser.encode(x)
-                query, list_ = quantiser.probes(x, reach)
-                packed = pa.array([r.tobytes() for r in raw.astype(number)], pa.binary())
-                codes_ = pa.array([r.tobytes() for r in code], pa.binary())
-                for query_side, row, to in ((False, np.arange(len(x)), own), (True, query, list_)):
-                    take = pa.array(row)
-                    columns = [part.column(0).take(take), part.column(1).take(take), pa.array(to.astype(np.int32))]
-                    columns += [pa.array(np.full(len(row), query_side)), packed.take(take), codes_.take(take), pa.array(error[row])]
-                    yield pa.record_batch(columns, ["vec_id", "label", "list", "query", "raw", "codes", "error"])
+        slices = (batch.slice(at, 1024) for batch in batches for at in range(0, batch.num_rows, 1024))
+        for width, part in (found for rows in slices for found in by_length(rows)):
+            raw, x = unit(part.column(2), width)
+            own, code, error = quantisers[width].encode(x)
+            query, list_ = quantisers[width].probes(x, reach)
+            packed = pa.array([r.tobytes() for r in raw.astype(number)], pa.binary())
+            codes_ = pa.array([r.tobytes() for r in code], pa.binary())
+            for query_side, row, to in ((False, np.arange(len(x)), own), (True, query, list_)):
+                take = pa.array(row)
+                columns = [part.column(0).take(take), part.column(1).take(take), pa.array((to + first_list[width]).astype(np.int32))]
+                columns += [pa.array(np.full(len(row), query_side)), packed.take(take), codes_.take(take), pa.array(error[row])]
+                yield pa.record_batch(columns, ["vec_id", "label", "list", "query", "raw", "codes", "error"])
 
     schema = "vec_id long, label string, list int, query boolean, raw binary, codes binary, error double"
     coded = materialize(usable.mapInArrow(encode, schema), "vector-codes")
@@ -161,6 +172,7 @@ def near_duplicate_vectors(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
+                width, list_ = homes[batch.column(0)[i].as_py()]
                 sides = []
                 for k in (1, 2):
                     ids, raw, code, error = batch.column(k)[i].values.flatten()
@@ -169,7 +181,7 @@ def near_duplicate_vectors(
                     scaled = raw / np.abs(raw).max(axis=1, keepdims=True)
                     sides.append((np.asarray(ids), scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True)), code, np.asarray(error)))
                 (a, x, _, _), (b, y, code, error) = sides
-                near = quantiser.distances(x, batch.column(0)[i].as_py(), code) - error[None] <= reach
+                near = quantisers[width].distances(x, list_, code) - error[None] <= reach
                 row, column = np.nonzero(near & (a[:, None] != b[None]))
                 linked = np.zeros(near.shape, bool)
                 for part in np.array_split(np.arange(len(row)), len(row) // 65536 + 1):

@@ -133,6 +133,19 @@ def test_vector_links_equal_brute_force(spark):
     assert found == {**{i: int(n) - 1 for i, n in enumerate(near.sum(axis=1))}, 900: 0, 901: 0, 902: 0, 903: 0}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.normal(size=8).tolist(), 0) for i in range(60)]
+    rows += [(100 + i, v.tolist(), 0) for i, v in enumerate(np.repeat(draw.normal(size=(20, 12)), 2, axis=0))]
+    rows += [(200, [1.0], 0), (201, [2.0], 0), (202, [1.0, 0.0], 0), (203, [3.0], 1)]
+    found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+    assert found == {
+        **{i: (0, i) for i in range(60)}, **{i: (1, i // 2 * 2) for i in range(100, 140)},
+        200: (1, 200), 201: (1, 200), 202: (0, 202), 203: (0, 203),
+    }
+
+
 def test_models_on_held_out_texts(spark):
     rows = [(i, prose(i, 30, "abcdefgh" if i % 2 else "stuvwxyz"), "one" if i % 2 else "two", i % 2) for i in range(300)]
     table = spark.createDataFrame([*rows, (300, None, "one", None), (301, "12 !", None, None)], "doc_id long, text string, lang string, quality int")

@@ -25,11 +25,23 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile("[^0-9]")
-# A value without a pattern of its own: a word with at least four digits in it.
-UNKNOWN = re.compile(r"[^\x20\x09-\x0D]*(?:[0-9][^0-9\x20\x09-\x0D]*){4}[^\x20\x09-\x0D]*")
+# Values without a pattern of their own: words with at least four digits or an @ sign inside,
+# and groups of digits joined by spaces, brackets, dots or hyphens, four digits or more in all.
+UNKNOWN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*(?:[0-9][^0-9\x20\x09-\x0D]*){4}[^\x20\x09-\x0D]*")
+WITH_AT = re.compile(r"(?<![^\x20\x09-\x0D])[^@\x20\x09-\x0D]+@[^\x20\x09-\x0D]+")
+IN_BRACKETS = r"\(\+?[0-9]+(?:[\x20.-][0-9]+)*\)"
+# From the start of a word, or after a sign that ends a label, to the end of a word. A dot and a
+# space end a sentence and join nothing.
+GROUPS = re.compile(
+    r"(?<![^\x20\x09-\x0D\"'(\[:;=])(?<![0-9][:;=(])(?=[+(0-9])\+?(?=[(0-9])"
+    rf"(?:(?:\x20*-\x20*|\x20+|\.)?(?:{IN_BRACKETS}|(?<![0-9])[0-9]+))+"
+    r"(?=[.,;:!?\"')\]]*(?:[\x20\x09-\x0D]|$))"
+)
+# No kind has more digits. Longer runs are rows of numbers, whose words are values of their own.
+MOST_DIGITS = 19
 PUNCTUATION = ".,;:!?\"'()[]"
 # How a value must be written to be taken for an unknown one of a kind.
-LOOKS = {"email": r"[\w.%+-]+@.+", "ip": r"[0-9.:]+", "card": r"[0-9-]+", "phone": r"\+?[0-9().-]+"}
+LOOKS = {"email": r"[\w\p{L}.%+-]+@.+", "ip": r"[0-9.:]+", "card": r"[0-9\x20-]+", "phone": r"[(]?\+?[0-9()\x20.-]+"}
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 MENTION = pa.struct([*SPAN, ("value", pa.string()), ("before", pa.string()), ("after", pa.string())])
@@ -70,13 +82,36 @@ def seeds(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def unknown_values(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of the values in ``text`` that may be personal data and overlap no seed."""
+    seeded = sorted((a, b) for _, a, b in found)
+    words = list(WITH_AT.finditer(text)) if "@" in text else []
+    out, free = [], 0
+    if any(c in text for c in "0123456789"):
+        words += UNKNOWN.finditer(text)
+        for start, end in [*seeded, (len(text), len(text))]:
+            for m in GROUPS.finditer(text, free, start) if free < start else ():
+                value, (a, b) = m.group(), m.span()
+                if value[0] == "(" and value.find(")") == len(value) - 1:
+                    a, b = a + 1, b - 1
+                if (" " in value or "(" in value) and 4 <= len(NOT_DIGIT.sub("", value)) <= MOST_DIGITS:
+                    out.append((a, b))
+            free = max(free, end)
+    taken, at, reached = sorted(seeded + out), 0, 0
+    # A word with digits and an @ sign is found twice.
+    for start, end in sorted({m.span() for m in words}):
+        while at < len(taken) and taken[at][0] < end:
+            reached, at = max(reached, taken[at][1]), at + 1
+        word = text[start:end]
+        if reached <= start and word.strip(PUNCTUATION):
+            first = end - len(word.lstrip(PUNCTUATION))
+            out.append((first, first + len(word.strip(PUNCTUATION))))
+    return sorted(out)
+
+
 def mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     """Seeds and unknown values with the words before and after them, in lower case."""
-    spans: list[tuple[str | None, int, int]] = list(found)
-    for m in UNKNOWN.finditer(text) if any(c in text for c in "0123456789") else ():
-        if all(m.end() <= a or b <= m.start() for _, a, b in found):
-            start = m.end() - len(m.group().lstrip(PUNCTUATION))
-            spans.append((None, start, start + len(m.group().strip(PUNCTUATION))))
+    spans: list[tuple[str | None, int, int]] = [*found, *((None, *span) for span in unknown_values(text, found))]
     out = []
     for kind, start, end in spans:
         before = WORD.findall(text, max(0, start - 40), start)
@@ -92,7 +127,7 @@ def scan(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [seeds(t.as_py()) for t in batch.column(1)]
-            near = [mentions(t.as_py(), f) if f or re.search("[0-9]", t.as_py()) else [] for t, f in zip(batch.column(1), found, strict=True)]
+            near = [mentions(t.as_py(), f) for t, f in zip(batch.column(1), found, strict=True)]
             spans = [[{"kind": k, "start": a, "end": b} for k, a, b in f] for f in found]
             columns = [pa.array(spans, pa.list_(SPAN)), pa.array(near, pa.list_(MENTION))]
             yield pa.record_batch([batch.column(0), batch.column(2), *columns], ["doc_id", "digest", "seeds", "mentions"])

@@ -165,3 +165,18 @@ def test_contexts_reveal_unknown_values(spark):
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in found.collect()}
     assert spans[10] == [("phone", 15, 27)] and spans[11] == spans[12] == []
     assert personal_data.redact(docs, found).where("doc_id = 10").first().text == "call telephone <phone> extension now"
+
+
+def test_contexts_reveal_addresses_and_spaced_numbers(spark):
+    # Made-up addresses and numbers.
+    rows = [(i, f"{prose(i, 4)} telephone +1 555 010 99{i:02d} extension {prose(i + 50, 3)}") for i in range(20)]
+    rows += [(20 + i, f"{prose(i, 4)} write user{'abcdefghijklmnopqrst'[i]}@example.com today {prose(i + 50, 3)}") for i in range(20)]
+    values = {
+        50: ("phone", "telephone", "(017) 555-7713", "extension"), 51: ("phone", "telephone", "017 555 7713", "extension"),
+        52: ("phone", "telephone", "030 12 34 56 78", "extension"), 53: ("email", "write", "root@localhost", "today"),
+        54: ("email", "write", "anna@büro.de", "today"),
+    }
+    rows += [(i, " ".join(v[1:])) for i, v in values.items()] + [(60, "in 1999. 12 came @ noon"), (61, "010 20 30 people")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in found.where("doc_id >= 50").collect()}
+    assert spans == {**{i: [(k, len(a) + 1, len(a) + 1 + len(v))] for i, (k, a, v, _) in values.items()}, 60: [], 61: []}

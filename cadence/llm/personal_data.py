@@ -143,34 +143,33 @@ def bootstrap(found: DataFrame, rounds: int, threshold: float, least_values: int
 
     ``found`` has the columns of a mention. A context is the word on either side together with
     the side, or both words. It counts if at least ``least_values`` different seeds of one kind
-    occur in it; its score is the mean score of all its values.
+    occur in it, values that reached the threshold in the round before included; its score is
+    the mean score of all its values.
     """
     sides = F.array(
         F.when(F.col("before") != "", F.concat(F.lit("<"), "before")),
         F.when(F.col("after") != "", F.concat(F.lit(">"), "after")),
         F.when((F.col("before") != "") & (F.col("after") != ""), F.concat_ws(" ", "before", "after")),
     )
-    edges = found.select("kind", F.col("value").alias("written"), F.xxhash64("value").alias("value"), F.explode(F.array_compact(sides)).alias("context")).distinct()
-    kinds = edges.where("kind IS NOT NULL").groupBy("context", "kind").agg(F.count_distinct("value").alias("n"))
-    kinds = kinds.groupBy("context").agg(F.max(F.struct("n", "kind")).alias("top")).where(F.col("top.n") >= least_values)
-    edges = edges.join(kinds.select("context", F.col("top.kind").alias("of")), "context")
-    alike = F.lit(False)
-    for kind, looks in LOOKS.items():
-        alike = F.when(F.col("of") == kind, F.col("written").rlike(f"^(?:{looks})$")).otherwise(alike)
-    edges = materialize(edges.withColumn("alike", alike).drop("written"), "contexts")
-
-    scores = edges.select("value", F.lit(0.0).alias("score")).distinct()
+    looks = F.array_compact(F.array(*[F.when(F.col("value").rlike(f"^(?:{looks})$"), F.lit(kind)) for kind, looks in LOOKS.items()]))
+    edges = found.select("kind", looks.alias("looks"), F.xxhash64("value").alias("value"), F.explode(F.array_compact(sides)).alias("context")).distinct()
+    # Contexts of fewer values can't count in any round.
+    several = edges.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= least_values)
+    edges = materialize(edges.join(several.select("context"), "context"), "contexts")
+
+    scores = edges.select("value", F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("as")).distinct()
     for _ in range(rounds):
+        scored = edges.join(scores, "value").withColumn("seed", F.coalesce("kind", F.when(F.col("score") >= threshold, F.col("as"))))
+        kinds = scored.where("seed IS NOT NULL").groupBy("context", "seed").agg(F.count_distinct("value").alias("n"))
+        kinds = kinds.groupBy("context").agg(F.max(F.struct("n", "seed")).alias("top")).where(F.col("top.n") >= least_values)
         known = F.when(F.col("kind") == F.col("of"), 1.0).when(F.col("kind").isNotNull(), 0.0).otherwise(F.col("score"))
-        contexts = edges.join(scores, "value").groupBy("context").agg(F.avg(known).alias("trust"))
+        contexts = scored.join(kinds.select("context", F.col("top.seed").alias("of")), "context").groupBy("context", "of").agg(F.avg(known).alias("trust"))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
-        by_kind = edges.where("kind IS NULL AND alike").join(contexts, "context").groupBy("value", "of").agg((1 - doubt).alias("score"))
-        best = by_kind.groupBy("value").agg(F.max(F.struct("score", "of")).alias("top"))
+        alike = edges.where("kind IS NULL").join(contexts, "context").where(F.array_contains("looks", F.col("of")))
+        best = alike.groupBy("value", "of").agg((1 - doubt).alias("score")).groupBy("value").agg(F.max(F.struct("score", "of")).alias("top"))
         scores = edges.select("value").distinct().join(best, "value", "left")
-        scores = scores.select("value", F.coalesce("top.score", F.lit(0.0)).alias("score"), F.col("top.of").alias("kind"))
-        scores = materialize(scores, "value-scores")
-        last, scores = scores, scores.drop("kind")
-    return last.where(F.col("score") >= threshold).select("value", "kind")
+        scores = materialize(scores.select("value", F.coalesce("top.score", F.lit(0.0)).alias("score"), F.col("top.of").alias("as")), "value-scores")
+    return scores.where(F.col("score") >= threshold).select("value", F.col("as").alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, threshold: float = 0.9, least_values: int = 3) -> DataFrame:

@@ -180,3 +180,12 @@ def test_contexts_reveal_addresses_and_spaced_numbers(spark):
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in found.where("doc_id >= 50").collect()}
     assert spans == {**{i: [(k, len(a) + 1, len(a) + 1 + len(v))] for i, (k, a, v, _) in values.items()}, 60: [], 61: []}
+
+
+def test_discovered_values_open_new_contexts(spark):
+    # Made-up numbers; those without a plus sign match no pattern, and the last one never stands beside one that does.
+    rows = [(i, f"{prose(i, 4)} telephone +1 555 010 99{i:02d} extension {prose(i + 50, 3)}") for i in range(40)]
+    rows += [(40 + i, f"telephone 555-010-880{i} extension") for i in range(5)]
+    rows += [(50 + i, f"ring 555-010-880{i} tonight") for i in range(5)] + [(60, "ring 555-010-7777 tonight")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [tuple(s) for s in found.where("doc_id = 60").first().spans] == [("phone", 5, 17)]

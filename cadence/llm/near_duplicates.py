@@ -190,7 +190,7 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, how: Similarity) -> DataF
         F.mode("component", deterministic=True).alias("main"),
         F.count("*").alias("n"),
     )
-    mixed = mixed.where((F.col("low") < F.col("high")) & (F.col("n") > how.pivots)).select("band", "main", "n")
+    mixed = mixed.where((F.col("low") < F.col("high")) & (F.col("n") > 2)).select("band", "main", "n")
     return near.union(between_components(placed.join(mixed, "band"), sketches.join(sets, "doc_id"), how))
 
 

@@ -53,6 +53,16 @@ def test_near_duplicates_by_full_sets(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_bands_of_three_with_one_pivot_are_compared_in_full(spark):
+    # All four draws of a pivot fall on document 4, which is like neither of the others.
+    same = prose(30, 100)
+    rows = [(4, prose(31, 100)), (117, same), (295, " ".join([*same.split()[:-1], "end"]))]
+    how = near_duplicates.Similarity(bands=1, band_size=1)
+    sets = spark.createDataFrame([(i, 96, bytearray(2)) for i, _ in rows], "doc_id long, n_shingles long, registers binary")
+    found = near_duplicates.similar_sets(spark.createDataFrame(rows, "doc_id long, text string"), sets, how)
+    assert {tuple(r) for r in found.collect()} == {(117, 295)}
+
+
 def test_removed_passages_equal_brute_force(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = collections.Counter(t[k : k + 400] for t in data.values() for k in range(len(t) - 399))

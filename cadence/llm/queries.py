@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, language, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, vector_duplicates
+from cadence.llm import chat, language, lexical_search, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, vector_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -112,3 +112,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform("seeds", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("seeds"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find what leaked into the corpus."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -104,8 +104,9 @@ def conversation_trie(conversations: DataFrame) -> DataFrame:
         F.unhex(F.array_join(F.transform(turns, turn_digest), "")).alias("path"),
         F.transform(turns, lambda t: F.coalesce(F.octet_length(t["text"].cast("string")), F.lit(0))).alias("sizes"),
     )
-    ranged = paths.repartitionByRange("path", "conv_id").withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged, "conversation-paths")
+    # The range borders are sampled first; stored paths spare a second reading of the texts.
+    ranged = materialize(paths, "conversation-paths").repartitionByRange("path", "conv_id").withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged, "conversation-ranges")
     first = ranged.groupBy("range").agg(F.min("path").alias("path")).orderBy("range").collect()
     if not first:
         return conversations.sparkSession.createDataFrame([], ddl(NODE))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, language, lexical_search, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, vector_duplicates
+from cadence.llm import chat, credentials, language, lexical_search, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, vector_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,18 +102,32 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def _listed(spans: str | Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count_of(spans: str | Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts of pattern matches, and where all of it is."""
     found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
-
-    def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    kinds = F.transform("seeds", lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("seeds"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    counts = [_count_of("seeds", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("seeds"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
 
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to find what leaked into the corpus."""
     return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of pattern matches, where all secrets are, and how many
+    of them are live. A source owns its documents, and each distinct text is a repository."""
+    found = credentials.find_secrets(_table(spark, tables_dir, "documents"), owner=F.col("source"), repository=F.col("text"))
+    matched = F.filter("spans", lambda s: s["matched"])
+    counts = [_count_of(matched, kind).alias(f"n_{kind}") for kind in credentials.KINDS]
+    live = F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live")
+    return found.select("doc_id", *counts, F.sha2(_listed(matched), 256).alias("base_sha256"), _listed("spans").alias("spans"), live)

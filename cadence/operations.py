@@ -14,7 +14,7 @@ from cadence import functions as fn
 from cadence import operators, schemas, sinks, sources
 from cadence.plans import arrivals, loads, lookups, star
 from cadence.queries import _arrivals_raw, _plays, parse_code_lists, staged_events, staged_songs
-from cadence.session import run_folder
+from cadence.session import run_folder, run_namespace
 from cadence.sinks import create_namespace, read_back, write_table
 from cadence.sources import read_table
 
@@ -254,30 +254,33 @@ def write_csv_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session-item plays stored bucketed by session and sorted by item, read back."""
     root = run_folder(spark, "write_clustered")
-    create_namespace(spark, "clustered", root)
+    namespace = run_namespace(root)
+    create_namespace(spark, namespace, root)
     table = lookups.table_by_session_item(lookups.consolidate_events(read_table(spark, tables_dir, "event_csv_rows")))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sinks.write_clustered(table, "`clustered`.`session_item`", f"{root}/session_item", ["session_id"], ["session_id", "item_in_session"], n)
-    return spark.table("clustered.session_item")
+    sinks.write_clustered(table, f"`{namespace}`.`session_item`", f"{root}/session_item", ["session_id"], ["session_id", "item_in_session"], n)
+    return spark.table(f"{namespace}.session_item")
 
 
 def stage_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed staging table of the event log: the namespace is created if absent, the typed
     table dropped and recreated, then filled from the whole log."""
     root = run_folder(spark, "stage_reload")
-    loads.reset_tables(spark, "staging", root, {"staging_events": schemas.STAGED_EVENTS})
-    staged_events(spark, tables_dir).select(*schemas.STAGED_EVENTS.fieldNames()).write.insertInto("staging.staging_events", overwrite=True)
-    return spark.table("staging.staging_events")
+    namespace = run_namespace(root)
+    loads.reset_tables(spark, namespace, root, {"staging_events": schemas.STAGED_EVENTS})
+    staged_events(spark, tables_dir).select(*schemas.STAGED_EVENTS.fieldNames()).write.insertInto(f"{namespace}.staging_events", overwrite=True)
+    return spark.table(f"{namespace}.staging_events")
 
 
 def load_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User table emptied and refilled by an insert of the query's result."""
     root = run_folder(spark, "load_replace")
-    loads.reset_tables(spark, "replace_demo", root, {"users": schemas.USERS})
+    namespace = run_namespace(root)
+    loads.reset_tables(spark, namespace, root, {"users": schemas.USERS})
     users = star.dim_users_distinct(_plays(spark, tables_dir))
-    users.write.insertInto("replace_demo.users", overwrite=True)
-    users.write.insertInto("replace_demo.users", overwrite=True)
-    return spark.table("replace_demo.users")
+    users.write.insertInto(f"{namespace}.users", overwrite=True)
+    users.write.insertInto(f"{namespace}.users", overwrite=True)
+    return spark.table(f"{namespace}.users")
 
 
 def insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,7 +350,7 @@ def star_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     non-empty check per table."""
     root = run_folder(spark, "star_pipeline")
     counts = loads.upsert_star_load(
-        spark, read_table(spark, tables_dir, "event_log"), read_table(spark, tables_dir, "song_files"), root, "star"
+        spark, read_table(spark, tables_dir, "event_log"), read_table(spark, tables_dir, "song_files"), root, run_namespace(root)
     )
     return counts.withColumn("passed", F.col("row_count") > 0)
 

@@ -13,7 +13,7 @@ Intermediate rows are removed when a job's last table is written.
   follows the latest play.
 * ``lookup_tables_load``: the consolidated CSV and the three keyed play tables.
 * ``arrivals_mart_load``: the arrivals dimensions, the state fact and a non-empty report.
-* ``star_month_backfill`` / ``arrivals_month_refresh``: recompute one month in place.
+* ``arrivals_month_refresh``: recompute one month in place.
 * ``songs_insert_ignore`` / ``users_level_upsert`` / ``songplays_append``: merge a batch
   into an existing table.
 """
@@ -26,7 +26,6 @@ from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cadence import schemas
 from cadence.operators import insert_ignore, nonempty_report, run_gate, surrogate_key, upsert_columns
@@ -210,9 +209,8 @@ def empty_users(spark: SparkSession) -> DataFrame:
 def upsert_star_load(
     spark: SparkSession, events_raw: DataFrame, songs_raw: DataFrame, root: str, namespace: str = "rowstore"
 ) -> DataFrame:
-    """Reset the namespace, load the catalog, then the logs, into keyed tables."""
+    """Recreate the keyed tables in ``namespace``, load the catalog, then the logs, into them."""
     root = _root(root)
-    spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
     reset_tables(spark, namespace, f"{root}/initial", ROWSTORE_DDL)
     t = {name: f"{namespace}.{name}" for name in ROWSTORE_DDL}
     songs = stage_once(stage_song_catalog(songs_raw))
@@ -289,43 +287,6 @@ STATE_FACT = schemas._struct(("state", schemas.S), ("total_immigrants", schemas.
 # ---- period refresh and merges ---------------------------------------------------------
 
 
-def month_folder(year: int, month: int, root: str = "log_data") -> str:
-    return f"{root}/{year:04d}/{month:02d}/"
-
-
-@intermediates_removed()
-def star_month_backfill(
-    spark: SparkSession, month_events_raw: DataFrame, songs_raw: DataFrame, table_path: str, folder: str
-) -> DataFrame:
-    """Bring the plays of one re-staged log folder into the fact and return the (year, month)
-    partitions it touches, as stored afterwards.
-
-    Each stored play remembers the folder that first gave it. Plays from other folders stay;
-    those that this folder gave before are replaced by its new content, and keep their id if
-    they are in it again. New plays are numbered after the largest id of the table.
-    """
-    keys = ["start_time", "user_id", "session_id"]
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    schema = StructType([*schemas.SONGPLAYS.fields, StructField("folder", StringType())])
-    given = materialize(star.fact_songplays(star.plays(stage_event_log(month_events_raw)), stage_song_catalog(songs_raw)), "month")
-    stored = spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
-    before = stored.where(F.col("folder") == folder)
-    months = given.select("year", "month").union(before.select("year", "month")).distinct().collect()
-    if not months:
-        return read_back(spark, table_path, schemas.SONGPLAYS).limit(0)
-    touched = reduce(or_, [(F.col("year") == m["year"]) & (F.col("month") == m["month"]) for m in months])
-
-    others = stored.where(touched & ~F.col("folder").eqNullSafe(F.lit(folder)))
-    own = given.join(others.select(*[F.col(k).alias(f"_{k}") for k in keys]), same, "left_anti")
-    numbered = before.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("songplay_id").alias("_id"))
-    last = stored.agg(F.max("songplay_id")).first()[0]
-    fresh = F.col("songplay_id") + (0 if last is None else last + 1)
-    own = own.join(numbered, same, "left").withColumn("songplay_id", F.coalesce("_id", fresh)).withColumn("folder", F.lit(folder))
-    merged = materialize(others.unionByName(own.select(*schema.fieldNames())), "backfill")
-    replace_partitions(merged, table_path, ["year", "month"])
-    return read_back(spark, table_path, schemas.SONGPLAYS).where(touched)
-
-
 @intermediates_removed()
 def arrivals_month_refresh(
     spark: SparkSession, month_raw: DataFrame, table_path: str, year: int, month: int

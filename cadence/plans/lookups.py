@@ -106,13 +106,14 @@ def store_keyed_tables(
     Returns the fully qualified table name of each.
     """
     create_namespace(spark, namespace, root)
-    stored = {}
-    for name in names:
-        bucket_by, sort_by = LAYOUTS[name]
-        full = f"`{namespace}`.`{name}`"
-        write_clustered(BUILDERS[name](consolidated), full, f"{root.rstrip('/')}/{name}", bucket_by, sort_by, buckets)
-        stored[name] = f"{namespace}.{name}"
-    return stored
+    return {name: store_rows(BUILDERS[name](consolidated), namespace, root, buckets, name) for name in names}
+
+
+def store_rows(rows: DataFrame, namespace: str, root: str, buckets: int, name: str) -> str:
+    """Store ``rows`` as the keyed table ``name`` in its layout, replacing what it held."""
+    bucket_by, sort_by = LAYOUTS[name]
+    write_clustered(rows, f"`{namespace}`.`{name}`", f"{root.rstrip('/')}/{name}", bucket_by, sort_by, buckets)
+    return f"{namespace}.{name}"
 
 
 def lookup_session_item(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:

@@ -180,16 +180,16 @@ def catalog_lookup(songs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_plays(play_rows: DataFrame) -> DataFrame:
-    """One row per (ts, user_id, session_id) over plays with a user id; the play with the
-    smallest item_in_session supplies level, location, user agent and the song."""
+def distinct_plays(play_rows: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per (ts, user_id, session_id) and ``more_keys`` over plays with a user id; the play
+    with the smallest item_in_session supplies level, location, user agent and the song."""
     chosen = F.struct("item_in_session", "level", "location", "user_agent", "song", "artist", "length")
     return (
         play_rows.where(F.col("user_id").isNotNull())
-        .groupBy("ts", "user_id", "session_id")
+        .groupBy("ts", "user_id", "session_id", *more_keys)
         .agg(F.min(chosen).alias("_p"))
         .select(
-            "ts", "user_id", "session_id",
+            "ts", "user_id", "session_id", *more_keys,
             *[F.col(f"_p.{c}").alias(c) for c in ("item_in_session", "level", "location", "user_agent", "song", "artist", "length")],
         )
     )

@@ -9,14 +9,16 @@ back with its declared schema.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import operators, schemas, sources
 from cadence.functions import decimal_int
-from cadence.plans import arrivals, loads, lookups, quality, reports, star
-from cadence.session import run_folder
-from cadence.sinks import materialize, read_back, write_csv_quoted, write_table
+from cadence.plans import arrivals, erasure, listening, loads, lookups, monthly, quality, reports, star
+from cadence.session import run_folder, run_namespace
+from cadence.sinks import intermediates_removed, materialize, read_back, write_csv_quoted, write_table
 from cadence.sources import read_table
 
 # The consolidated CSV as text, in file order.
@@ -152,6 +154,22 @@ def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.session_length_distribution(reports.session_summary(read_table(spark, tables_dir, "event_log")))
 
 
+def related_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each song, the ten that share the most listening sessions with it."""
+    plays = _plays(spark, tables_dir).where(F.col("user_id").isNotNull())
+    return listening.related_songs(star.resolve_songs(plays, staged_songs(spark, tables_dir)))
+
+
+def songplays_match_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every play of the fact with its song, found by a tolerant match where the exact one fails."""
+    return listening.repair_matches(star.distinct_plays(_plays(spark, tables_dir)), staged_songs(spark, tables_dir))
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each week's new listeners who play songs in every later week."""
+    return listening.listener_retention(_plays_fact(spark, tables_dir))
+
+
 def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_users(read_table(spark, tables_dir, "event_log"))
 
@@ -228,7 +246,7 @@ def read_consolidated_csv(spark: SparkSession, path: str) -> DataFrame:
 def _keyed_tables(spark: SparkSession, tables_dir: str, job: str, names: tuple[str, ...] = tuple(lookups.BUILDERS)) -> dict[str, str]:
     root = run_folder(spark, job)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return lookups.store_keyed_tables(spark, _consolidated(spark, tables_dir), f"lookups_{job}", root, buckets, names)
+    return lookups.store_keyed_tables(spark, _consolidated(spark, tables_dir), run_namespace(root), root, buckets, names)
 
 
 def _stored(spark: SparkSession, tables_dir: str, name: str, job: str | None = None) -> DataFrame:
@@ -341,6 +359,11 @@ def arrivals_population_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.arrivals_population_corr(_state_fact(spark, tables_dir))
 
 
+def state_demographic_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per state beside the make-up of its cities."""
+    return arrivals.state_demographic_links(_dim_arrivals(spark, tables_dir), read_table(spark, tables_dir, "city_demographics"))
+
+
 def arrivals_by_origin_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.arrivals_by_origin_country(_dim_arrivals(spark, tables_dir), parse_code_lists(spark, tables_dir))
 
@@ -385,9 +408,12 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violation counts per rule; violating rows are written to a quarantine table."""
-    report, quarantined, _ = quality.column_violation_report(read_table(spark, tables_dir, "event_log"))
-    write_table(quarantined, run_folder(spark, "column_violation_report") + "/quarantine")
+    """Violation counts per rule; violating rows go to a quarantine table, all others unchanged
+    to a table of passed rows beside it."""
+    report, quarantined, passed = quality.column_violation_report(read_table(spark, tables_dir, "event_log"))
+    root = run_folder(spark, "column_violation_report")
+    write_table(quarantined, f"{root}/quarantine")
+    write_table(passed, f"{root}/passed")
     return report
 
 
@@ -441,30 +467,33 @@ def lake_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.warehouse_star_load(
-        spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), run_folder(spark, "warehouse")
-    )
+    root = run_folder(spark, "warehouse")
+    return loads.warehouse_star_load(spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), root, run_namespace(root))
 
 
 def hourly_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.hourly_star_load(spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), run_folder(spark, "hourly"))
+    root = run_folder(spark, "hourly")
+    return loads.hourly_star_load(spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), root, namespace=run_namespace(root))
 
 
 def upsert_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.upsert_star_load(spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), run_folder(spark, "rowstore"))
+    root = run_folder(spark, "rowstore")
+    return loads.upsert_star_load(spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), root, run_namespace(root))
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the keyed star tables, then count each in order with a templated SQL check and
     stop at the first table whose count is 0."""
-    loads.upsert_star_load(spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), run_folder(spark, "gate"), "gate")
+    root = run_folder(spark, "gate")
+    loads.upsert_star_load(spark, _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir), root, run_namespace(root))
     check = operators.quality.sql_check(spark, "SELECT COUNT(*) FROM IDENTIFIER(:table)")
     names = ["songplays", "users", "songs", "artists", "time"]
-    return operators.run_gate(spark, [(n, f"gate.{n}") for n in names], check)
+    return operators.run_gate(spark, [(n, f"{run_namespace(root)}.{n}") for n in names], check)
 
 
 def lookup_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.lookup_tables_load(spark, read_table(spark, tables_dir, "event_csv_rows"), run_folder(spark, "lookup_load"))
+    root = run_folder(spark, "lookup_load")
+    return loads.lookup_tables_load(spark, read_table(spark, tables_dir, "event_csv_rows"), root, run_namespace(root))
 
 
 def arrivals_mart_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,11 +513,9 @@ def star_month_backfill(spark: SparkSession, tables_dir: str, year: int = 2018,
     """Publish the fact without one month's log folder, then stage that folder and bring its
     plays into the partitions they fall in. Returns these partitions as stored."""
     path = run_folder(spark, "backfill") + "/songplays"
-    folder = loads.month_folder(year, month)
-    events, inside = _events_raw(spark, tables_dir), F.col("file_name").startswith(folder)
-    fact = star.fact_songplays(star.plays(sources.stage_event_log(events.where(~inside))), staged_songs(spark, tables_dir))
-    write_table(fact, path, partition_by=["year", "month"], rebalance=False)
-    return loads.star_month_backfill(spark, events.where(inside), _songs_raw(spark, tables_dir), path, folder)
+    folder, events, songs = f"{year:04d}-{month:02d}", _events_raw(spark, tables_dir), _songs_raw(spark, tables_dir)
+    monthly.write_songplays(events.where(monthly.log_folder(F.col("file_name")) != folder), songs, path)
+    return monthly.restage_folder(spark, events, songs, path, folder)
 
 
 def arrivals_month_refresh(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 4) -> DataFrame:
@@ -497,3 +524,33 @@ def arrivals_month_refresh(spark: SparkSession, tables_dir: str, year: int = 201
     write_table(_dim_arrivals(spark, tables_dir), path, partition_by=["state"])
     month_raw = _arrivals_raw(spark, tables_dir).where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
     return loads.arrivals_month_refresh(spark, month_raw, path, year, month)
+
+
+@intermediates_removed()
+def user_erasure(spark: SparkSession, tables_dir: str, user_ids: Iterable[int] | None = None) -> DataFrame:
+    """Publish the five tables that identify users, then erase ``user_ids`` from all of them;
+    without ids, those who cancelled their account."""
+    root = run_folder(spark, "user_erasure")
+    name, buckets = run_namespace(root), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_table(_fact(spark, tables_dir), f"{root}/songplays", partition_by=["year", "month"], rebalance=False)
+    write_table(star.dim_users_current(_plays(spark, tables_dir)), f"{root}/users")
+    write_csv_quoted(_consolidated(spark, tables_dir).select(*lookups.CONSOLIDATED_COLUMNS), f"{root}/consolidated_events")
+    keyed = ("user_session", "song_listeners")
+    lookups.store_keyed_tables(spark, _consolidated(spark, tables_dir), name, root, buckets, keyed)
+
+    tables = {
+        "songplays": erasure.UserTable(lambda: read_back(spark, f"{root}/songplays", schemas.SONGPLAYS), path=f"{root}/songplays", partition_by=["year", "month"]),
+        "users": erasure.UserTable(lambda: read_back(spark, f"{root}/users", schemas.USERS), lambda rows: write_table(rows, f"{root}/users")),
+        "consolidated_events": erasure.UserTable(
+            lambda: read_consolidated_csv(spark, f"{root}/consolidated_events"), lambda rows: write_csv_quoted(rows, f"{root}/consolidated_events")
+        ),
+    }
+    for table in keyed:
+        tables[table] = erasure.UserTable(
+            lambda table=table: spark.table(f"{name}.{table}"), lambda rows, table=table: lookups.store_rows(rows, name, root, buckets, table)
+        )
+    if user_ids is None:
+        cancelled = staged_events(spark, tables_dir).where(F.col("page") == "Cancellation Confirmation").select("user_id")
+    else:
+        cancelled = spark.createDataFrame([(i,) for i in user_ids], "user_id int")
+    return erasure.erase_users(spark, tables, cancelled)

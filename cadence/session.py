@@ -69,6 +69,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}/{uuid.uuid4().hex}"
 
 
+def run_namespace(root: str) -> str:
+    """A database name that only the run with the folder ``root`` (see :func:`run_folder`) uses."""
+    job, run = root.rstrip("/").split("/")[-2:]
+    return f"{job}_{run}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with ``os`` functions."""
     return path[5:] if path.startswith("file:") else path

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from cadence.session import run_folder
@@ -75,8 +75,30 @@ def intermediates_removed() -> Iterator[None]:
     finally:
         _made.reset(token)
         for spark, path in made:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this module made earlier in the same run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def set_aside(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Hold ``df`` in a folder of its own while the table it was read from is overwritten.
+
+    The folder is removed when the block has succeeded. If it fails, the rows stay there and
+    the error names the folder, so that a half-overwritten table can be completed from it."""
+    spark = df.sparkSession
+    path = run_folder(spark, f"aside/{label}")
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    except Exception as error:
+        error.add_note(f"the rows that were to be written are kept in {path}")
+        raise
+    _remove(spark, path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> str:
@@ -91,6 +113,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], re
     return path
 
 
+def refresh_partitions(df: DataFrame, path: str, partition_by: Sequence[str], touched: Sequence[Row]) -> None:
+    """Overwrite the partitions ``touched`` with the rows of ``df``; those that it has no row for
+    are left empty. The partition values are numbers or plain words, or missing."""
+    replace_partitions(df, path, partition_by)
+    filled = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+    for row in touched:
+        values = [row[c] for c in partition_by]
+        if tuple(values) not in filled:
+            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values, strict=True))
+            df.where("false").drop(*partition_by).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with its declared schema (partition columns included), columns
     in the schema's order."""

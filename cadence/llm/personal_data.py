@@ -2,16 +2,19 @@
 
 Four patterns find e-mail addresses, IP addresses, payment cards and phone numbers. These are
 the seeds of a bootstrap: the words before and after a seed are a context, and a context that
-mostly surrounds known identifiers vouches for unknown values in it that are written alike. Contexts and values form
-a graph that Spark scores in rounds: a context by the scores of its values, a value by those of
-its contexts. Values that reach the threshold are reported beside the seeds.
+mostly surrounds known identifiers vouches for unknown values in it that are written alike.
+Contexts and values form a graph that Spark scores in rounds: a context by its known values, a
+value by its contexts. Values that reach the threshold count as known from then on, and are
+reported beside the seeds.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,8 @@ from cadence.sinks.files import materialize
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# The look-behind changes no match, but spares a new start at every digit of a long number.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile("[^0-9]")
@@ -110,14 +114,21 @@ def unknown_values(text: str, found: list[tuple[str, int, int]]) -> list[tuple[i
 
 
 def mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds and unknown values with the words before and after them, in lower case."""
+    """Seeds and unknown values with the words before and after them, in lower case. Of a word
+    that holds several values, each has the part up to the next one."""
     spans: list[tuple[str | None, int, int]] = [*found, *((None, *span) for span in unknown_values(text, found))]
+    if not spans:
+        return []
+    words = [m.span() for m in WORD.finditer(text)]
+    starts, ends = [a for a, _ in words], [b for _, b in words]
+    edges = sorted({x for _, a, b in spans for x in (a, b)})
     out = []
     for kind, start, end in spans:
-        before = WORD.findall(text, max(0, start - 40), start)
-        after = WORD.search(text, end, end + 40)
-        words = before[-1] if before else "", after.group() if after else ""
-        out.append(dict(zip(("kind", "start", "end", "value", "before", "after"), (kind, start, end, text[start:end], *map(str.lower, words)), strict=True)))
+        i, j = bisect_left(starts, start) - 1, bisect_right(ends, end)
+        k, m = bisect_left(edges, start) - 1, bisect_right(edges, end)
+        before = text[max(starts[i], edges[k] if k >= 0 else 0) : min(ends[i], start)] if i >= 0 else ""
+        after = text[max(starts[j], end) : min(ends[j], edges[m] if m < len(edges) else len(text))] if j < len(words) else ""
+        out.append({"kind": kind, "start": start, "end": end, "value": text[start:end], "before": before.lower(), "after": after.lower()})
     return out
 
 
@@ -138,13 +149,13 @@ def scan(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id long, digest long, seeds array<struct<{SPAN_SQL}>>, mentions array<struct<{more}>>")
 
 
-def bootstrap(found: DataFrame, rounds: int, threshold: float, least_values: int) -> DataFrame:
+def bootstrap(found: DataFrame, threshold: float, least_values: int) -> DataFrame:
     """``value`` and ``kind`` of unknown values that their contexts vouch for.
 
     ``found`` has the columns of a mention. A context is the word on either side together with
-    the side, or both words. It counts if at least ``least_values`` different seeds of one kind
-    occur in it, values that reached the threshold in the round before included; its score is
-    the mean score of all its values.
+    the side, or both words. It counts if at least ``least_values`` different values of one kind
+    are known in it, seeds or values accepted in an earlier round, and is trusted by their share
+    of all its values. The rounds end when one accepts no more values.
     """
     sides = F.array(
         F.when(F.col("before") != "", F.concat(F.lit("<"), "before")),
@@ -153,37 +164,41 @@ def bootstrap(found: DataFrame, rounds: int, threshold: float, least_values: int
     )
     looks = F.array_compact(F.array(*[F.when(F.col("value").rlike(f"^(?:{looks})$"), F.lit(kind)) for kind, looks in LOOKS.items()]))
     edges = found.select("kind", looks.alias("looks"), F.xxhash64("value").alias("value"), F.explode(F.array_compact(sides)).alias("context")).distinct()
-    # Contexts of fewer values can't count in any round.
+    # Contexts of fewer values can't count in any round. What is joined to the edges is stored
+    # first, so that a context or value with very many of them can be split over tasks.
     several = edges.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= least_values)
-    edges = materialize(edges.join(several.select("context"), "context"), "contexts")
-
-    scores = edges.select("value", F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("as")).distinct()
-    for _ in range(rounds):
-        scored = edges.join(scores, "value").withColumn("seed", F.coalesce("kind", F.when(F.col("score") >= threshold, F.col("as"))))
-        kinds = scored.where("seed IS NOT NULL").groupBy("context", "seed").agg(F.count_distinct("value").alias("n"))
-        kinds = kinds.groupBy("context").agg(F.max(F.struct("n", "seed")).alias("top")).where(F.col("top.n") >= least_values)
-        known = F.when(F.col("kind") == F.col("of"), 1.0).when(F.col("kind").isNotNull(), 0.0).otherwise(F.col("score"))
-        contexts = scored.join(kinds.select("context", F.col("top.seed").alias("of")), "context").groupBy("context", "of").agg(F.avg(known).alias("trust"))
+    edges = materialize(edges.join(materialize(several.select("context"), "shared-contexts"), "context"), "contexts")
+
+    accepted, count = edges.select("value", F.lit("").alias("as")).limit(0), 0
+    while True:
+        known = edges.join(accepted, "value", "left").withColumn("kind", F.coalesce("kind", "as"))
+        kinds = known.groupBy("context", "kind").agg(F.count_distinct("value").alias("n"))
+        top = F.max(F.when(F.col("kind").isNotNull(), F.struct("n", F.col("kind").alias("of"))))
+        contexts = kinds.groupBy("context").agg(top.alias("top"), F.sum("n").alias("all")).where(F.col("top.n") >= least_values)
+        contexts = materialize(contexts.select("context", F.col("top.of").alias("of"), (F.col("top.n") / F.col("all")).alias("trust")), "trusted-contexts")
+        alike = known.where("kind IS NULL").join(contexts, "context").where(F.array_contains("looks", F.col("of")))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
-        alike = edges.where("kind IS NULL").join(contexts, "context").where(F.array_contains("looks", F.col("of")))
         best = alike.groupBy("value", "of").agg((1 - doubt).alias("score")).groupBy("value").agg(F.max(F.struct("score", "of")).alias("top"))
-        scores = edges.select("value").distinct().join(best, "value", "left")
-        scores = materialize(scores.select("value", F.coalesce("top.score", F.lit(0.0)).alias("score"), F.col("top.of").alias("as")), "value-scores")
-    return scores.where(F.col("score") >= threshold).select("value", F.col("as").alias("kind"))
+        more = best.where(F.col("top.score") >= threshold).select("value", F.col("top.of").alias("as"))
+        accepted = materialize(accepted.union(more), "accepted-values")
+        before, count = count, accepted.count()
+        if count == before:
+            return accepted.select("value", F.col("as").alias("kind"))
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, threshold: float = 0.9, least_values: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.9, least_values: int = 3) -> DataFrame:
     """Personal data in each whole text of ``docs`` (doc_id, text).
 
     Returns a row for each row: doc_id, ``digest`` (xxhash64 of the text), ``seeds`` (pattern
     matches) and ``spans`` (these and the discovered ones), arrays of kind, start and end in
     code points, end exclusive, by start and then kind. Matches of different kinds may overlap;
-    discovered values overlap no seed. Null texts count as empty and have none. An empty table
+    discovered values overlap no seed. A number written in groups is a possible value as a whole
+    up to 19 digits; of longer rows of numbers each word is. Null texts count as empty and have none. An empty table
     gives no rows.
     """
     scanned = materialize(scan(docs), "personal-data")
     each = scanned.select("doc_id", "digest", F.explode("mentions").alias("m")).select("doc_id", "digest", "m.*")
-    new = bootstrap(each, rounds, threshold, least_values).select(F.col("value").alias("hash"), F.col("kind").alias("as"))
+    new = bootstrap(each, threshold, least_values).select(F.col("value").alias("hash"), F.col("kind").alias("as"))
     unknown = each.where("kind IS NULL").withColumn("hash", F.xxhash64("value")).join(new, "hash")
     more = unknown.groupBy("doc_id", "digest").agg(F.collect_set(F.struct(F.col("as").alias("kind"), "start", "end")).alias("more"))
     both = scanned.join(more, ["doc_id", "digest"], "left")
@@ -202,18 +217,23 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     Overlapping spans are cut as one, named after the first. Other columns stay as they are.
     """
-    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "spans")
-    spans = spans.dropDuplicates(["_id", "_digest"]).withColumnRenamed("spans", "_spans")
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_digest"))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-
-    def cut(state: Column, s: Column) -> Column:
-        clear = F.substring("text", (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        added = F.when(s["start"] >= state["at"], F.concat(state["out"], clear, F.lit("<"), s["kind"], F.lit(">"))).otherwise(state["out"])
-        return F.struct(added.alias("out"), F.greatest(state["at"], s["end"]).alias("at"))
-
-    def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring("text", (state["at"] + 1).cast("int"), F.length("text")))
-
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, cut, rest))
-    return docs.join(spans, same, "left").withColumn("text", text).select(*docs.columns)
+    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("id"), "digest", F.col("spans").alias("cuts"))
+    spans = materialize(spans.dropDuplicates(["id", "digest"]), "cuts")
+    same = (docs["doc_id"] == spans["id"]) & (F.xxhash64(docs["text"]) == spans["digest"])
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, kinds: pd.Series) -> pd.Series:
+        out = []
+        for text, *rows in zip(texts, starts, ends, kinds, strict=True):
+            parts, at = [], 0
+            for start, end, kind in zip(*rows, strict=True) if text is not None else ():
+                if start >= at:
+                    parts += [text[at:start], f"<{kind}>"]
+                at = max(at, end)
+            out.append("".join([*parts, text[at:]]) if parts else text)
+        return pd.Series(out, dtype=object)
+
+    # Only texts with something to cut travel to Python.
+    cuts = [F.coalesce(spans["cuts"][part], F.array()) for part in ("start", "end", "kind")]
+    text = F.coalesce(cut(F.when(spans["cuts"].isNotNull(), docs["text"]), *cuts), docs["text"])
+    return docs.join(spans, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

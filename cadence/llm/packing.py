@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -60,11 +59,12 @@ class WordCache(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        # A letter run and the signs after it are tokens of their own.
+        # A letter run and the signs after it are tokens of their own, unless lower case ends the
+        # run with a mark, as that of a dotted capital I does.
         letters = word.rstrip(string.punctuation)
         if word in self.before:
             ids = self.before[word]
-        elif letters != word and letters.isalpha():
+        elif letters != word and letters.lower().isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         elif not word.islower() and word.isascii() and word.isalpha() and self.lower_cases:
             ids = self[word.lower()]
@@ -173,12 +173,13 @@ class BestFit:
         return sequence, most.tokens - found
 
 
-def pack(pieces: DataFrame, capacity: Capacity | None = None, group_tokens: int = 1 << 25) -> DataFrame:
+def pack(pieces: DataFrame, capacity: Capacity | None = None, group_tokens: int = 1 << 25, most_tasks: int = 10_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to each of ``pieces`` (doc_id, piece, length, more).
 
     Pieces lie in a sequence one after the other, from offset 0, without gaps. They are dealt
     into groups of about ``group_tokens`` tokens that are packed apart, so a group leaves at
-    most its last few sequences partly empty. Ids are unique, not consecutive. No piece may be
+    most its last few sequences partly empty; beyond ``most_tasks`` groups, a task packs several
+    one after the other. Ids are unique, not consecutive. No piece may be
     longer than a sequence, alone exceed its attention cost, or be empty. Rows that repeat are
     packed each for itself; an empty table gives no rows.
     """
@@ -187,17 +188,26 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None, group_tokens: int
     total, longest = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.max("length"), F.lit(1))).first()
     if longest > capacity.tokens or longest**2 > capacity.attention:
         raise ValueError(f"a piece of {longest} tokens fits no sequence")
-    at = pieces.columns.index("length")
+    names = pieces.columns
+    at = names.index("length")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins, first = BestFit(capacity), TaskContext.get().partitionId() << 32
+        group, bins = -1, BestFit(capacity)
         for batch in batches:
-            places = [bins.place(n) for n in batch.column(at).to_pylist()]
-            columns = [pa.array([first + s for s, _ in places], pa.int64()), pa.array([o for _, o in places], pa.int64())]
-            yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, "sequence_id", "offset"])
+            sequences, offsets = [], []
+            for own, n in zip(batch.column(0).to_pylist(), batch.column(at + 1).to_pylist(), strict=True):
+                if own != group:
+                    group, bins = own, BestFit(capacity)
+                sequence, offset = bins.place(n)
+                sequences.append((group << 32) + sequence)
+                offsets.append(offset)
+            columns = [*batch.columns[1:], pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
+            yield pa.record_batch(columns, [*names, "sequence_id", "offset"])
 
     groups = max(1, -(-total // group_tokens))
+    tasks = min(groups, most_tasks)
     order = [F.desc("length"), *[F.col(c) for c, kind in pieces.dtypes if c != "length" and kind != "binary"]]
-    dealt = pieces.repartition(groups, "doc_id", "piece").sortWithinPartitions(*order)
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    dealt = pieces.select(group.alias("group"), "*").repartitionById(tasks, (F.col("group") % tasks).cast("int"))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.mapInArrow(run, schema)
+    return dealt.sortWithinPartitions("group", *order).mapInArrow(run, schema)

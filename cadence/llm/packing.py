@@ -208,6 +208,6 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None, group_tokens: int
     tasks = min(groups, most_tasks)
     order = [F.desc("length"), *[F.col(c) for c, kind in pieces.dtypes if c != "length" and kind != "binary"]]
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    dealt = pieces.select(group.alias("group"), "*").repartitionById(tasks, (F.col("group") % tasks).cast("int"))
+    dealt = pieces.select(group.alias("packing_group"), "*").repartitionById(tasks, (F.col("packing_group") % tasks).cast("int"))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.sortWithinPartitions("group", *order).mapInArrow(run, schema)
+    return dealt.sortWithinPartitions("packing_group", *order).mapInArrow(run, schema)

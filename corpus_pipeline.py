@@ -17,8 +17,7 @@ from cadence.sinks.files import intermediates_removed, materialize
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    judged = quality_rules.apply_rules(docs)
-    return judged.where("kept").select(*docs.columns)
+    return quality_rules.good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

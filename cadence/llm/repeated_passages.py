@@ -136,8 +136,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     whole = whole.select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
 
     unequal = stretches.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
-    single = stretches.join(unequal, "head").select("one.*", "head", (F.col("copies") == 1).alias("open"))
-    # Not stored: both uses and the caller's own join read one exchange of the texts.
+    single = stretches.join(materialize(unequal, "unequal-heads"), "head").select("one.*", "head", (F.col("copies") == 1).alias("open"))
     runs = materialize(window_digits(docs, single, length, RUN), "window-runs")
     windows = window_digits(docs, runs.join(repeated(runs), ["head", "digit"]), length, 1)
     parts = windows.where("open").join(repeated(windows), ["head", "digit"])
@@ -145,8 +144,10 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def repeated(digits: DataFrame) -> DataFrame:
-    """The digits that several suffixes of a head have."""
-    return digits.groupBy("head", "digit").agg(F.count("*").alias("n")).where("n > 1").select("head", "digit")
+    """The digits that several suffixes of a head have, stored so that Spark can split the join
+    to a digit that very many have."""
+    several = digits.groupBy("head", "digit").agg(F.count("*").alias("n")).where("n > 1")
+    return materialize(several.select("head", "digit"), "repeated-digits")
 
 
 def window_digits(docs: DataFrame, chosen: DataFrame, length: int, size: int) -> DataFrame:

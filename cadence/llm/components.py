@@ -17,8 +17,9 @@ def connected_components(links: DataFrame, most_rounds: int = 50) -> DataFrame:
 
     Each round first links every node's larger neighbours, then its smaller ones, to the
     smallest node near it, until every node hangs directly on its component's smallest. A
-    node's neighbours are never gathered: rounds are grouped minima and joins, so a node with
-    very many links is spread over tasks. Rounds grow with the logarithm of the graph's size.
+    node's neighbours are never gathered: rounds are grouped minima and joins. The minima are
+    stored before they are joined back, which lets Spark split a node with very many links over
+    tasks. Rounds grow with the logarithm of the graph's size.
     """
     edges, state = _stored(_downwards(links.select("a", "b")))
     for _ in range(most_rounds):
@@ -26,9 +27,10 @@ def connected_components(links: DataFrame, most_rounds: int = 50) -> DataFrame:
             break
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = materialize(least, "least-neighbours")
         far = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        far = _downwards(far)
-        near = far.join(far.groupBy("a").agg(F.min("b").alias("m")), "a")
+        far = materialize(_downwards(far), "far-links")
+        near = far.join(materialize(far.groupBy("a").agg(F.min("b").alias("m")), "least-links"), "a")
         near = near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(near.select("a", F.col("m").alias("b")))
         before = state
         edges, state = _stored(_downwards(near))

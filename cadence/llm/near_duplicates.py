@@ -44,6 +44,7 @@ class Similarity:
     base: float = 1.02
     pivots: int = 4
     block: int = 256
+    block_shingles: int = 1 << 20
 
     @property
     def registers(self) -> int:
@@ -164,9 +165,11 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, how: Similarity) -> DataF
     step = 4 * how.band_size
     in_hex = F.hex("registers")
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring(in_hex, i * step + 1, step)) for i in range(how.bands)])
-    banded = distinct.select("doc_id", F.explode(keys).alias("band"))
+    # What is found per band is stored before it is joined to the members, so that Spark can
+    # split a band with very many of them over tasks.
+    banded = distinct.select("doc_id", "n_shingles", F.explode(keys).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
-    members = materialize(banded.join(shared, "band"), "bands")
+    members = materialize(banded.join(materialize(shared, "shared-bands"), "band"), "bands")
 
     # The full sets of all documents with a candidate, once.
     wanted = members.select("doc_id").distinct()
@@ -179,7 +182,7 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, how: Similarity) -> DataF
     # group's bands. First every member with the band's pivots, then what is still apart with all the others.
     draws = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(how.pivots)]
     pivots = members.groupBy("band").agg(F.array_distinct(F.array(*draws)).alias("others"))
-    pairs = members.join(pivots, "band").select("doc_id", F.explode("others").alias("other"))
+    pairs = members.join(materialize(pivots, "pivots"), "band").select("doc_id", F.explode("others").alias("other"))
     near = materialize(confirmed(_ordered(pairs), sketches, sets, how), "pivot-links")
 
     found = connected_components(near).withColumnRenamed("node", "doc_id")
@@ -189,19 +192,21 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, how: Similarity) -> DataF
         F.max("component").alias("high"),
         F.mode("component", deterministic=True).alias("main"),
         F.count("*").alias("n"),
+        F.ceil(F.greatest(F.count("*") / how.block, F.sum("n_shingles") / how.block_shingles)).alias("blocks"),
     )
-    mixed = mixed.where((F.col("low") < F.col("high")) & (F.col("n") > 2)).select("band", "main", "n")
-    return near.union(between_components(placed.join(mixed, "band"), sketches.join(sets, "doc_id"), how))
+    mixed = mixed.where((F.col("low") < F.col("high")) & (F.col("n") > 2)).select("band", "main", "blocks")
+    apart = placed.drop("n_shingles").join(materialize(mixed, "mixed-bands"), "band")
+    return near.union(between_components(apart, sketches.join(sets, "doc_id"), how))
 
 
 def between_components(placed: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
     """Confirmed links between members of a band that pivots left in different components.
 
     Members outside the band's main component are compared with all others. Both sides travel
-    in blocks of about ``how.block`` documents, so a band of any size is spread over tasks and
+    in blocks of about ``how.block`` documents, or ``how.block_shingles`` where they are long, so a band of any size is spread over tasks and
     no row is made for a pair: a document gives at most one link to each component of a block.
     """
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / how.block))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     item = F.struct("doc_id", "component", "n_shingles", "registers", "shingles")
     full = placed.join(sets, "doc_id").withColumn("block", block)
     every = full.groupBy("band", "block").agg(F.collect_list(item).alias("every"))

@@ -113,7 +113,9 @@ def near_duplicate_vectors(
     and ``kept`` (whether that is its own).
 
     Vectors that are null or zero or hold a null, an infinity or NaN, and those with a null
-    label, are linked with nothing. An empty table gives no rows. Each length has a quantiser
+    label or vec_id, are linked with nothing. Rows that repeat a vec_id aren't linked with each
+    other; the links of a vec_id are those of all its rows, and each row counts for its
+    neighbours. An empty table gives no rows. Each length has a quantiser
     and lists of its own, for which the table is read once more. ``sample_rows`` bounds what a
     quantiser is fitted on; every vector is coded and searched.
     A query is copied to each of the ``lists`` within its reach, about a constant share of them:
@@ -121,7 +123,7 @@ def near_duplicate_vectors(
     """
     values = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
     usable = usable.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), values.alias("embedding"))
     widths = sorted(r["n"] for r in usable.select(F.size("embedding").alias("n")).distinct().collect())
     if not widths:
@@ -202,5 +204,5 @@ def near_duplicate_vectors(
         vectors.select(F.col("vec_id").cast("long"))
         .join(counts, "vec_id", "left")
         .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
     )

@@ -143,6 +143,12 @@ def test_vector_links_equal_brute_force(spark):
     assert found == {**{i: int(n) - 1 for i, n in enumerate(near.sum(axis=1))}, 900: 0, 901: 0, 902: 0, 903: 0}
 
 
+def test_vectors_without_an_id_are_linked_with_nothing(spark):
+    rows = [(None, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0), (2, [1.0, 2.0], 0)]
+    found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found.collect()} == {(None, 0, None, True), (1, 2, 1, True), (2, 2, 1, False)}
+
+
 def test_vectors_of_every_length_are_linked(spark):
     draw = np.random.default_rng(4)
     rows = [(i, draw.normal(size=8).tolist(), 0) for i in range(60)]

@@ -157,3 +157,20 @@ def test_csv_text_becomes_typed_with_its_time(spark):
     assert rows.schema["start_time"].dataType.typeName() == "timestamp"
     assert rows.where("ts IS NOT NULL AND (start_time IS NULL OR unix_millis(start_time) <> ts)").isEmpty()
     assert not rows.where("start_time IS NOT NULL").isEmpty()
+
+
+def test_code_lists_keep_entries_beside_comments(spark):
+    text = """value modes
+  1 = 'Air' /* planes */
+  2 = 'Sea' /* ships; don't
+     9 = 'Hidden'
+  and boats */ 3 = 'Land'
+  4 = 'Other /* not a comment'
+  /* one; */ 5 = 'Five' /* two
+  */ 6 = 'Six */ too'
+;
+  7 = 'Outside'"""
+    lines = spark.createDataFrame(list(enumerate(text.split("\n"), 1)), "line_no long, line string")
+    found = {(r.domain, r.code): r.label for r in parse_code_lists(lines).collect()}
+    labels = {"1": "Air", "2": "Sea", "3": "Land", "4": "Other /* not a comment", "5": "Five", "6": "Six */ too"}
+    assert found == {("modes", code): label for code, label in labels.items()}

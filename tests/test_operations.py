@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence import operations
 
+from .compare import assert_same_rows
 from .conftest import data_dir, duck_views
 
 BLOCKS = sorted(
@@ -44,3 +45,28 @@ def test_surrogate_key_is_dense(spark):
 def test_split_valid_codes_keeps_only_valid(spark):
     df = operations.split_valid_codes(spark, data_dir("sf0.01"))
     assert df.where(~F.col("valid")).count() == 0
+
+
+def test_sorted_and_previewed_rows(spark):
+    ids = [r.song_id for r in operations.sort_rows(spark, data_dir("sf0.01")).collect()]
+    con = duck_views("sf0.01")
+    assert ids == [r[0] for r in con.execute("SELECT DISTINCT song_id FROM song_files ORDER BY song_id").fetchall()]
+    users = "SELECT DISTINCT CAST(userId AS INTEGER) AS u FROM event_log WHERE page = 'NextSong' AND regexp_full_match(userId, '[0-9]+') ORDER BY u LIMIT 5"
+    assert [r.user_id for r in operations.preview_rows(spark, data_dir("sf0.01")).collect()] == [r[0] for r in con.execute(users).fetchall()]
+
+
+def test_times_as_text_and_weekdays(spark):
+    con = duck_views("sf0.01")
+    texts = con.execute("SELECT ts, strftime(epoch_ms(ts), '%Y-%m-%d %H:%M:%S') FROM event_log").fetchall()
+    assert_same_rows(operations.format_timestamp(spark, data_dir("sf0.01")).collect(), texts)
+    days = """SELECT DISTINCT ts, CAST(dayofweek(epoch_ms(ts)) + 1 AS INTEGER), CAST((dayofweek(epoch_ms(ts)) + 6) % 7 AS INTEGER),
+              CAST(dayofweek(epoch_ms(ts)) AS INTEGER) FROM event_log WHERE page = 'NextSong'"""
+    assert_same_rows(operations.weekday_number(spark, data_dir("sf0.01")).collect(), con.execute(days).fetchall())
+
+
+def test_staging_table_holds_every_event(spark):
+    from cadence import queries
+
+    reloaded = operations.stage_reload(spark, data_dir("sf0.01"))
+    staged = queries.staged_events(spark, data_dir("sf0.01")).select(*reloaded.columns)
+    assert_same_rows(reloaded.collect(), staged.collect())

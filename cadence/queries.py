@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadence import operators, schemas, sources
 from cadence.functions import decimal_int
-from cadence.plans import arrivals, erasure, listening, loads, lookups, monthly, quality, reports, star
+from cadence.plans import arrivals, audience, erasure, listening, loads, lookups, monthly, quality, reports, star
 from cadence.session import run_folder, run_namespace
 from cadence.sinks import intermediates_removed, materialize, read_back, write_csv_quoted, write_table
 from cadence.sources import read_table
@@ -170,6 +170,16 @@ def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listening.listener_retention(_plays_fact(spark, tables_dir))
 
 
+def weekly_song_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most played songs of each week, to follow how songs rise and fall."""
+    return audience.weekly_song_chart(_plays(spark, tables_dir), staged_songs(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def peak_listeners_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most people who listen at once on each day, to size the service."""
+    return audience.peak_listeners_by_day(_plays(spark, tables_dir))
+
+
 def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_users(read_table(spark, tables_dir, "event_log"))
 

@@ -118,8 +118,8 @@ def near_duplicate_vectors(
     neighbours. An empty table gives no rows. Each length has a quantiser
     and lists of its own, for which the table is read once more. ``sample_rows`` bounds what a
     quantiser is fitted on; every vector is coded and searched.
-    A query is copied to each of the ``lists`` within its reach, about a constant share of them:
-    more lists compare little less and copy more.
+    A query is copied to about half of the ``lists`` within its reach, since two lists meet once;
+    those are a constant share of all, so more lists compare little less and copy more.
     """
     values = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -154,19 +154,23 @@ def near_duplicate_vectors(
             raw, x = unit(part.column(2), width)
             own, code, error = quantisers[width].encode(x)
             query, list_ = quantisers[width].probes(x, reach)
+            # Of two lists, vectors of one visit the other: the smaller one's if both are even or odd.
+            home = own[query]
+            goes = np.where((home + list_) % 2 == 0, home <= list_, home >= list_)
+            query, list_, visits = query[goes], list_[goes], (home != list_)[goes]
             packed = pa.array([r.tobytes() for r in raw.astype(number)], pa.binary())
             codes_ = pa.array([r.tobytes() for r in code], pa.binary())
-            for query_side, row, to in ((False, np.arange(len(x)), own), (True, query, list_)):
+            for query_side, row, to, visit in ((False, np.arange(len(x)), own, np.zeros(len(x), bool)), (True, query, list_, visits)):
                 take = pa.array(row)
                 columns = [part.column(0).take(take), part.column(1).take(take), pa.array((to + first_list[width]).astype(np.int32))]
-                columns += [pa.array(np.full(len(row), query_side)), packed.take(take), codes_.take(take), pa.array(error[row])]
-                yield pa.record_batch(columns, ["vec_id", "label", "list", "query", "raw", "codes", "error"])
+                columns += [pa.array(np.full(len(row), query_side)), packed.take(take), codes_.take(take), pa.array(error[row]), pa.array(visit)]
+                yield pa.record_batch(columns, ["vec_id", "label", "list", "query", "raw", "codes", "error", "visits"])
 
-    schema = "vec_id long, label string, list int, query boolean, raw binary, codes binary, error double"
+    schema = "vec_id long, label string, list int, query boolean, raw binary, codes binary, error double, visits boolean"
     coded = materialize(usable.mapInArrow(encode, schema), "vector-codes")
     sizes = coded.groupBy("label", "list", "query").agg(F.ceil(F.count("*") / block).alias("blocks"))
     dealt = coded.join(sizes, ["label", "list", "query"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    item = F.struct("vec_id", "raw", "codes", "error")
+    item = F.struct("vec_id", "raw", "codes", "error", "visits")
     grouped = dealt.groupBy("label", "list", "query", "block").agg(F.collect_list(item).alias("rows"))
     queries = grouped.where("query").select("label", "list", F.col("rows").alias("queries"))
     members = grouped.where("NOT query").select("label", "list", F.col("rows").alias("members"))
@@ -177,20 +181,21 @@ def near_duplicate_vectors(
                 width, list_ = homes[batch.column(0)[i].as_py()]
                 sides = []
                 for k in (1, 2):
-                    ids, raw, code, error = batch.column(k)[i].values.flatten()
+                    ids, raw, code, error, visits = batch.column(k)[i].values.flatten()
                     raw = np.frombuffer(b"".join(raw.to_pylist()), number).astype(float).reshape(-1, width)
                     code = np.frombuffer(b"".join(code.to_pylist()), np.uint8).reshape(len(raw), -1)
                     scaled = raw / np.abs(raw).max(axis=1, keepdims=True)
-                    sides.append((np.asarray(ids), scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True)), code, np.asarray(error)))
-                (a, x, _, _), (b, y, code, error) = sides
+                    sides.append((np.asarray(ids), scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True)), code, np.asarray(error), visits.to_numpy(zero_copy_only=False)))
+                (a, x, _, _, visits), (b, y, code, error, _) = sides
                 near = quantisers[width].distances(x, list_, code) - error[None] <= reach
                 row, column = np.nonzero(near & (a[:, None] != b[None]))
                 linked = np.zeros(near.shape, bool)
                 for part in np.array_split(np.arange(len(row)), len(row) // 65536 + 1):
                     exact = np.einsum("ij,ij->i", x[row[part]], y[column[part]])
                     linked[row[part], column[part]] = exact >= cosine
-                count = linked.sum(axis=1)
-                found = [(int(v), int(n), None) for v, n in zip(a, count, strict=True) if n]
+                # Members of one list look for each other from both sides, those of two lists from one.
+                counts = ((a, linked.sum(axis=1)), (b, linked[visits].sum(axis=0)))
+                found = [(int(v), int(n), None) for ids, count in counts for v, n in zip(ids, count, strict=True) if n]
                 found += [(v, 0, hub) for v, hub in block_links(linked, a, b)]
                 columns = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["vec_id", "n", "hub"])

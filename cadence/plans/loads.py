@@ -32,7 +32,7 @@ from cadence.operators import insert_ignore, nonempty_report, run_gate, surrogat
 from cadence.plans import arrivals as arr
 from cadence.plans import lookups, star
 from cadence.sinks import create_namespace, create_table, publish_version, read_back, write_csv_quoted, write_table
-from cadence.sinks.files import intermediates_removed, materialize, replace_partitions
+from cadence.sinks.files import intermediates_removed, materialize, refresh_partitions
 from cadence.sources import stage_event_log, stage_song_catalog
 
 
@@ -304,18 +304,11 @@ def arrivals_month_refresh(
         month_raw.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
     )
     current = read_back(spark, table_path, schemas.ARRIVALS)
-    touched = (
-        current.where((F.col("year") == year) & (F.col("month") == month)).select("state")
-        .unionByName(new_rows.select("state"))
-        .distinct()
-    )
-    kept = current.join(touched, "state", "left_semi").where(~((F.col("year") == year) & (F.col("month") == month)))
+    of_month = (F.col("year") == year) & (F.col("month") == month)
+    touched = current.where(of_month).select("state").unionByName(new_rows.select("state")).distinct().collect()
+    kept = current.where(F.col("state").isin([row["state"] for row in touched]) & ~of_month)
     merged = materialize(kept.unionByName(new_rows), "arrivals_month")
-    # A state whose only rows were in the month has none to write: its partition is emptied.
-    emptied = touched.join(merged.select("state"), "state", "left_anti").where("state IS NOT NULL").collect()
-    replace_partitions(merged, table_path, ["state"])
-    for row in emptied:
-        merged.where("false").drop("state").write.mode("overwrite").parquet(f"{table_path}/state={row['state']}")
+    refresh_partitions(merged, table_path, ["state"], touched)
     return new_rows
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cadence import queries
 from cadence.operators.quality import DataQualityError
 from cadence.plans import loads, star
-from cadence.schemas import ARTISTS
+from cadence.plans.arrivals import dim_arrivals
+from cadence.schemas import ARRIVALS, ARTISTS
 from cadence.session import shared_folder
-from cadence.sinks import create_namespace, intermediates_removed, materialize, publish_version, write_table
+from cadence.sinks import create_namespace, intermediates_removed, materialize, publish_version, read_back, write_table
 from cadence.sources import read_table, stage_event_log, stage_song_catalog
 
 from .conftest import data_dir
@@ -126,3 +127,23 @@ def test_intermediates_go_at_the_end_of_their_block_and_kept_ones_with_the_next(
         assert (stored("inner-rows"), stored("kept-rows")) == (0, 1)
         assert kept.count() == 5
     assert stored("kept-rows") == 0
+
+
+def test_month_refresh_holds_no_table_in_memory(spark):
+    arrivals = spark.range(30000).select(
+        F.lit(2016.0).alias("i94yr"), (F.col("id") % 3 + 1).cast("double").alias("i94mon"), F.lit("P").alias("visatype"),
+        F.when(F.col("id") == 0, "CA").otherwise(F.concat(F.lit("N"), F.col("id") % 5)).alias("i94addr"), F.lit(1.0).alias("i94cit"),
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "arrivals")
+    write_table(dim_arrivals(arrivals), path, partition_by=["state"])
+    extract = arrivals.where("i94mon = 1 AND i94addr <> 'CA'")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")
+    try:
+        loads.arrivals_month_refresh(spark, extract, path, 2016, 1)
+    finally:
+        spark.conf.set(limit, before)
+    stored = read_back(spark, path, ARRIVALS)
+    assert stored.count() == 29999
+    assert stored.where("state = 'CA'").count() == 0

@@ -11,7 +11,7 @@ from cadence.sources._files import with_source_name
 
 
 def read_event_log(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
-    """Read every ``*.json`` file below ``root`` with the declared raw schema (or, with
+    """Read every ``*.json`` or ``*.json.gz`` file below ``root`` with the declared raw schema (or, with
     ``infer=True``, a schema inferred by an extra pass over the files).
 
     ``file_name`` is the file's path from the root folder's name on
@@ -21,7 +21,7 @@ def read_event_log(spark: SparkSession, root: str, infer: bool = False) -> DataF
     reader = spark.read if infer else spark.read.schema(RAW_EVENT_LOG)
     df = (
         reader.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", "*.json{,.gz}")
         .option("mode", "PERMISSIVE")
         .json(root)
     )
@@ -34,7 +34,7 @@ def read_event_log_month(spark: SparkSession, root: str, year: int, month: int)
     df = (
         spark.read.schema(RAW_EVENT_LOG)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", "*.json{,.gz}")
         .json(f"{root.rstrip('/')}/{year:04d}/{month:02d}")
     )
     return with_source_name(df, root)

@@ -18,6 +18,7 @@ from cadence.operators import (
     upsert_columns,
     upsert_rows,
 )
+from cadence.sources import read_event_log
 
 
 def test_surrogate_key_equals_position_in_order(spark):
@@ -121,3 +122,8 @@ def test_rankings_and_correlation_of_known_states(spark):
     assert arrivals.arrivals_population_corr(fact).first()["correlation"] == -1.0
     flat = spark.createDataFrame([("A", 1, 30), ("B", 1, 10)], columns)
     assert arrivals.arrivals_population_corr(flat).first()["correlation"] is None
+
+
+def test_compressed_log_files_are_read(spark, tmp_path):
+    spark.range(3).select(F.col("id").alias("ts")).write.option("compression", "gzip").json(str(tmp_path / "log_data"))
+    assert read_event_log(spark, str(tmp_path / "log_data")).count() == 3

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cadence.functions import decimal_int, epoch_day, round_half_away
 from cadence.operators import column_violations, duplicate_keys
@@ -82,10 +83,14 @@ def catalog_ambiguity_report(songs: DataFrame) -> DataFrame:
 
 def repeated_events_report(events_raw: DataFrame) -> DataFrame:
     """Events (rows equal in every column but the file) delivered more than once."""
-    cols = [c for c in events_raw.columns if c != "file_name"]
+    shown = ["sessionId", "itemInSession", "ts", "userId", "page"]
+    others = [f for f in events_raw.schema if f.name not in (*shown, "file_name")]
+    texts = [f.name for f in others if f.dataType == StringType()]
+    # A digest stands for the long texts, so that they aren't shuffled.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256)).alias("_texts")
     return (
-        events_raw.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))
+        events_raw.groupBy(*shown, *[f.name for f in others if f.name not in texts], digest)
+        .agg(F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("file_name")).cast("long").alias("files"))
         .where(F.col("copies") > 1)
         .select(
             F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),

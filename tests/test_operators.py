@@ -18,6 +18,8 @@ from cadence.operators import (
     upsert_columns,
     upsert_rows,
 )
+from cadence.plans.quality import repeated_events_report
+from cadence.schemas import RAW_EVENT_LOG
 from cadence.sources import read_event_log
 
 
@@ -127,3 +129,14 @@ def test_rankings_and_correlation_of_known_states(spark):
 def test_compressed_log_files_are_read(spark, tmp_path):
     spark.range(3).select(F.col("id").alias("ts")).write.option("compression", "gzip").json(str(tmp_path / "log_data"))
     assert read_event_log(spark, str(tmp_path / "log_data")).count() == 3
+
+
+def test_repeated_events_are_found_without_shuffling_long_texts(spark):
+    # Events made up for this test: the second differs from the others in its agent alone.
+    rows = [("GET", "agent", "f1"), ("GET", "other", "f1"), ("GET", "agent", "f2")]
+    given = spark.createDataFrame(rows, "method string, userAgent string, file_name string")
+    filled = {f.name: F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType) for f in RAW_EVENT_LOG}
+    report = repeated_events_report(given.select(*[c.alias(n) for n, c in filled.items()]).repartition(2))
+    assert [(r.copies, r.files) for r in report.collect()] == [(2, 2)]
+    shuffled = [f for f in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in f]
+    assert shuffled and not any("userAgent" in line for line in shuffled)

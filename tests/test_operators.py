@@ -20,6 +20,7 @@ from cadence.operators import (
 )
 from cadence.plans.quality import repeated_events_report
 from cadence.schemas import RAW_EVENT_LOG
+from cadence.sinks import write_table
 from cadence.sources import read_event_log
 
 
@@ -140,3 +141,10 @@ def test_repeated_events_are_found_without_shuffling_long_texts(spark):
     assert [(r.copies, r.files) for r in report.collect()] == [(2, 2)]
     shuffled = [f for f in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in f]
     assert shuffled and not any("userAgent" in line for line in shuffled)
+
+
+def test_many_small_folders_are_made_by_many_tasks(spark, tmp_path):
+    rows = spark.range(64).select("id", F.col("id").alias("part"))
+    write_table(rows, str(tmp_path / "t"), partition_by=["part"], many_folders=True)
+    assert len({f.name.split("-")[1] for f in tmp_path.glob("t/*/*.parquet")}) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 64

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ def surrogate_key(
     name: str = "id",
     start: int | object = 0,
     partitions: int | None = None,
+    per_key: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``name`` = ``start`` + the row's position (from 0) in ``order``.
 
@@ -26,12 +27,16 @@ def surrogate_key(
     checkpoint folder first, so the counts and the numbered rows come from the same
     materialized ranges even if a task is retried on another executor. ``start`` may be a
     column, e.g. the largest existing id plus one from a one-row table joined in beforehand.
+
+    ``per_key`` groups the rows by the columns of ``order`` before they are numbered. Rows with
+    equal keys are in the same range, so the grouping needs no shuffle of its own.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order]
+    ranges = df.repartitionByRange(n, *ordered)
     tagged = (
-        df.repartitionByRange(n, *ordered)
+        (per_key(ranges) if per_key else ranges)
         .sortWithinPartitions(*ordered)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())

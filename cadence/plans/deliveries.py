@@ -86,7 +86,7 @@ def append_delivery(spark: SparkSession, events_raw: DataFrame, songs_raw: DataF
     root = root.rstrip("/")
     last, counts = _recorded(spark, root)
     own = f"delivery={last + 1}"
-    plays = materialize(star.plays(stage_event_log(events_raw)), "plays")
+    plays = materialize(star.plays(stage_event_log(events_raw)).select(*star.PLAY_COLUMNS), "plays")
     songs = stage_song_catalog(songs_raw)
     write_table(songs, f"{root}/catalog/{own}")
     catalog = _deliveries(spark, root, "catalog", schemas.STAGED_SONGS, last + 1)

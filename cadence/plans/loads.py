@@ -60,7 +60,7 @@ def lake_star_load(spark: SparkSession, events_raw: DataFrame, songs_raw: DataFr
     (year, month); songplays are plays inner-joined on title and artist name."""
     root = _root(root)
     songs = stage_once(stage_song_catalog(songs_raw))
-    plays = stage_once(star.plays(stage_event_log(events_raw)))
+    plays = stage_once(star.plays(stage_event_log(events_raw)).select(*star.PLAY_COLUMNS))
     plan = {
         "songs": (star.dim_songs(songs), ["year", "artist_id"], schemas.SONGS),
         "artists": (star.dim_artists(songs), [], schemas.ARTISTS),
@@ -214,12 +214,13 @@ def upsert_star_load(
     reset_tables(spark, namespace, f"{root}/initial", ROWSTORE_DDL)
     t = {name: f"{namespace}.{name}" for name in ROWSTORE_DDL}
     songs = stage_once(stage_song_catalog(songs_raw))
-    plays = stage_once(star.plays(stage_event_log(events_raw)))
+    plays = stage_once(star.plays(stage_event_log(events_raw)).select(*star.PLAY_COLUMNS))
 
     def merge(name: str, batch: DataFrame, keys: list[str], order: list[str], unique: bool = False) -> None:
         target = spark.table(t[name])
         merged = insert_ignore(target, batch, keys, order, batch_unique=unique)
-        publish_version(spark, t[name], merged, f"{root}/{name}", PARTITIONS.get(name, ()))
+        # The batch of plays comes in the order of its partitions, and the table is still empty.
+        publish_version(spark, t[name], merged, f"{root}/{name}", PARTITIONS.get(name, ()), rebalance=name != "songplays")
 
     merge("songs", songs.select(*schemas.SONGS.fieldNames(), "file_name"), ["song_id"], ["file_name"])
     artists = songs.select(

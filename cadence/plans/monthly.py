@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.functions import epoch_day, epoch_to_timestamp
-from cadence.operators import surrogate_key
 from cadence.plans import star
 from cadence.sinks import intermediates_removed, materialize, read_back, write_table
 from cadence.sinks.files import refresh_partitions
@@ -40,16 +39,16 @@ def log_folder(file_name: Column) -> Column:
 
 def _plays_by_folder(events_raw: DataFrame, songs_raw: DataFrame, first_id: int) -> DataFrame:
     plays = star.plays(stage_event_log(events_raw)).withColumn("folder", log_folder(F.col("file_name")))
-    found = star.resolve_songs(star.distinct_plays(plays, "folder"), stage_song_catalog(songs_raw))
+    rows = star.numbered_plays(plays, stage_song_catalog(songs_raw), "folder", first_id=first_id)
     day = epoch_day(F.col("ts"))
-    rows = found.withColumns({"start_time": epoch_to_timestamp("ts"), "year": F.year(day), "month": F.month(day)})
-    return surrogate_key(rows, [*KEYS, "folder"], "songplay_id", first_id).select(*STORED.fieldNames())
+    rows = rows.withColumns({"start_time": epoch_to_timestamp("ts"), "year": F.year(day), "month": F.month(day)})
+    return rows.select(*STORED.fieldNames())
 
 
 @intermediates_removed()
 def write_songplays(events_raw: DataFrame, songs_raw: DataFrame, table_path: str) -> None:
     """Store the plays of all log folders in ``events_raw``, replacing the table."""
-    write_table(_plays_by_folder(events_raw, songs_raw, 0), table_path, partition_by=PARTITIONS)
+    write_table(_plays_by_folder(events_raw, songs_raw, 0), table_path, partition_by=PARTITIONS, rebalance=False)
 
 
 def read_songplays(spark: SparkSession, table_path: str) -> DataFrame:

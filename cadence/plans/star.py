@@ -24,6 +24,11 @@ from cadence.operators import pick_per_key, surrogate_key
 PLAY_PAGE = "NextSong"
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 PLAY_ORDER = ["ts", "session_id", "item_in_session"]
+PLAY_KEYS = ["ts", "user_id", "session_id"]
+# What a play key takes from its play; of several plays, the first in this order supplies it.
+PLAY_VALUES = ["item_in_session", "level", "location", "user_agent", "song", "artist", "length"]
+# All that the star tables take from plays.
+PLAY_COLUMNS = [*PLAY_KEYS, *PLAY_VALUES, "first_name", "last_name", "gender"]
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -183,16 +188,28 @@ def catalog_lookup(songs: DataFrame) -> DataFrame:
 def distinct_plays(play_rows: DataFrame, *more_keys: str) -> DataFrame:
     """One row per (ts, user_id, session_id) and ``more_keys`` over plays with a user id; the play
     with the smallest item_in_session supplies level, location, user agent and the song."""
-    chosen = F.struct("item_in_session", "level", "location", "user_agent", "song", "artist", "length")
-    return (
-        play_rows.where(F.col("user_id").isNotNull())
-        .groupBy("ts", "user_id", "session_id", *more_keys)
-        .agg(F.min(chosen).alias("_p"))
-        .select(
-            "ts", "user_id", "session_id", *more_keys,
-            *[F.col(f"_p.{c}").alias(c) for c in ("item_in_session", "level", "location", "user_agent", "song", "artist", "length")],
-        )
-    )
+    return _first_per_key(play_rows.where(F.col("user_id").isNotNull()), [*PLAY_KEYS, *more_keys], PLAY_VALUES)
+
+
+def _first_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min(F.struct(*values)).alias("_p")).select(*keys, *[F.col(f"_p.{c}").alias(c) for c in values])
+
+
+# What the fact shows of a play beside its keys.
+FACT_VALUES = ["level", "location", "user_agent", "song_id", "artist_id"]
+
+
+def numbered_plays(play_rows: DataFrame, songs: DataFrame, *more_keys: str, first_id=0, kept: list[str] | None = None) -> DataFrame:
+    """:func:`distinct_plays` with their songs, numbered from ``first_id`` in key order; of the
+    columns that aren't keys, only ``kept`` if given.
+
+    Songs are found before copies of a play are dropped, so that the ranges of the numbering
+    serve for that too and the plays, with their long texts, are shuffled once less."""
+    keys = [*PLAY_KEYS, *more_keys]
+    found = resolve_songs(play_rows.where(F.col("user_id").isNotNull()).select(*keys, *PLAY_VALUES), songs)
+    # The ids follow from the song, so they never decide which play comes first.
+    values = [*PLAY_VALUES, "song_id", "artist_id"]
+    return surrogate_key(found, keys, "songplay_id", first_id, per_key=lambda rows: _first_per_key(rows, keys, values).select(*keys, *(kept or values)))
 
 
 def resolve_songs(keyed_plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -213,16 +230,11 @@ def fact_songplays(play_rows: DataFrame, songs: DataFrame, id_start=0, numbered:
     With ``numbered=False`` the ``songplay_id`` column is null: reports that only count
     plays then skip the range shuffle and the intermediate write that numbering needs.
     """
-    resolved = resolve_songs(distinct_plays(play_rows), songs)
-    with_time = resolved.select(
-        "ts", "user_id", "session_id", "level", "location", "user_agent", "song_id", "artist_id",
-        epoch_to_timestamp("ts").alias("start_time"),
-    )
     if numbered:
-        with_time = surrogate_key(with_time, ["ts", "user_id", "session_id"], "songplay_id", id_start)
+        rows = numbered_plays(play_rows, songs, first_id=id_start, kept=FACT_VALUES)
     else:
-        with_time = with_time.withColumn("songplay_id", F.lit(None).cast("long"))
-    return _fact_columns(with_time, "ts")
+        rows = resolve_songs(distinct_plays(play_rows), songs).withColumn("songplay_id", F.lit(None).cast("long"))
+    return _fact_columns(rows.withColumn("start_time", epoch_to_timestamp("ts")), "ts")
 
 
 def _fact_columns(df: DataFrame, ms_col: str) -> DataFrame:

@@ -19,8 +19,9 @@ class VersionedTable:
     removed: what an earlier run left is read and counted on from, but never deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = (), keep: int = 2):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = (), keep: int = 2, rebalance: bool = True):
         self.spark, self.root, self.schema, self.partition_by, self.keep = spark, root, schema, partition_by, keep
+        self.rebalance = rebalance  # as of write_table
         newest = latest_version(spark, root)
         self.current = int(newest.rsplit("=", 1)[1]) if newest else 0
         self.published: list[int] = []
@@ -30,7 +31,7 @@ class VersionedTable:
         """Write what ``build`` returns as the next version, make it current and clean up, the
         intermediate rows of the load included. Returns the version's number."""
         with intermediates_removed():
-            write_table(build().select(*self.schema.fieldNames()), version_path(self.root, self.current + 1), partition_by=self.partition_by)
+            write_table(build().select(*self.schema.fieldNames()), version_path(self.root, self.current + 1), partition_by=self.partition_by, rebalance=self.rebalance)
         self.current += 1
         self.published.append(self.current)
         self.clean_up()

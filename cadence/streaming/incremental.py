@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadence import schemas
 from cadence.functions import epoch_day, epoch_hour, epoch_to_timestamp
-from cadence.operators import surrogate_key
 from cadence.plans import star
 from cadence.plans.loads import empty_users, merge_users
 from cadence.session import shared_folder
@@ -67,14 +66,13 @@ def merge_songplays_batch(batch_raw: DataFrame, batch_id: int, songs: DataFrame,
     Each batch has a folder of its own, so a batch never rewrites what earlier ones stored, and
     a replay after a crash replaces only what the same batch had written.
     """
-    keyed = star.resolve_songs(star.distinct_plays(star.plays(stage_event_log(batch_raw))), songs)
+    # Ids depend only on the batch and the key's position in it, so a replay reproduces them.
+    keyed = star.numbered_plays(star.plays(stage_event_log(batch_raw)), songs, first_id=batch_id << BATCH_ID_SHIFT)
     day = epoch_day(F.col("ts"))
     rows = keyed.select(
         "*", epoch_to_timestamp("ts").alias("start_time"), F.year(day).alias("year"), F.month(day).alias("month"),
         F.dayofmonth(day).alias("day"),
     )
-    # Ids depend only on the batch and the key's position in it, so a replay reproduces them.
-    rows = surrogate_key(rows, ["ts", "user_id", "session_id"], "songplay_id", batch_id << BATCH_ID_SHIFT)
     rows = rows.select(*[c for c in STORED_SONGPLAYS.fieldNames() if c != "batch"])
     write_table(rows, f"{table_path.rstrip('/')}/batch={batch_id}", "overwrite", ["year", "month", "day"], rebalance=False)
 

@@ -148,3 +148,17 @@ def test_many_small_folders_are_made_by_many_tasks(spark, tmp_path):
     write_table(rows, str(tmp_path / "t"), partition_by=["part"], many_folders=True)
     assert len({f.name.split("-")[1] for f in tmp_path.glob("t/*/*.parquet")}) > 1
     assert spark.read.parquet(str(tmp_path / "t")).count() == 64
+
+
+def test_grouping_by_key_before_numbering_needs_no_further_shuffle(spark):
+    plans = []
+
+    def smallest(rows):
+        grouped = rows.groupBy("k").agg(F.min("v").alias("v"))
+        plans.append(grouped._jdf.queryExecution().executedPlan().toString())
+        return grouped
+
+    rows = spark.range(100).select((F.col("id") % 10).alias("k"), F.col("id").alias("v"))
+    numbered = surrogate_key(rows, ["k"], "n", 5, per_key=smallest)
+    assert sorted(map(tuple, numbered.select("k", "v", "n").collect())) == [(k, k, k + 5) for k in range(10)]
+    assert plans[0].count("Exchange ") == 1

@@ -14,12 +14,15 @@ rule sets:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import calendar_parts, epoch_day, epoch_to_second, epoch_to_timestamp, round_half_away
 from cadence.functions.time import truncate_to_second
 from cadence.operators import pick_per_key, surrogate_key
+from cadence.schemas import SONGPLAYS
 
 PLAY_PAGE = "NextSong"
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
@@ -212,6 +215,27 @@ def numbered_plays(play_rows: DataFrame, songs: DataFrame, *more_keys: str, firs
     return surrogate_key(found, keys, "songplay_id", first_id, per_key=lambda rows: _first_per_key(rows, keys, values).select(*keys, *(kept or values)))
 
 
+def on_days(day: Column, days: Sequence[int | None]) -> Column:
+    """Whether the day number ``day`` is one of ``days``; true or false for a missing day, too."""
+    return F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
+
+
+def plays_once(stored: DataFrame, source: str, day: Column) -> DataFrame:
+    """The songplay columns of ``stored``, each play once: with its smallest id, and the values of
+    its first row by ``PLAY_VALUES``.
+
+    The column ``source`` tells which batch or folder gave a row, and none gives a play twice. So
+    only plays of a ``day`` that several sources gave are compared; late lines make few of those,
+    and the plays of all other days, with their long texts, aren't shuffled."""
+    sources = stored.groupBy(day.alias("day")).agg(F.count_distinct(source).alias("sources"))
+    several = on_days(day, [r["day"] for r in sources.where("sources > 1").collect()])
+    keys = ["start_time", "user_id", "session_id", "year", "month"]
+    values = [*PLAY_VALUES, "song_id", "artist_id"]
+    picked = stored.where(several).groupBy(*keys).agg(F.min("songplay_id").alias("songplay_id"), F.min(F.struct(*values)).alias("_p"))
+    columns = SONGPLAYS.fieldNames()
+    return stored.where(~several).select(*columns).union(picked.select("songplay_id", *keys, "_p.*").select(*columns))
+
+
 def resolve_songs(keyed_plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Left-join plays to the catalog on exact title, artist name and duration; at most
     one catalog row per play, so rows never multiply."""

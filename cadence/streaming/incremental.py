@@ -29,9 +29,8 @@ from cadence.sinks import read_back, write_table
 from cadence.sinks.files import latest_version, replace_partitions, version_path
 from cadence.sources import stage_event_log
 
-# What a play key takes from its play; of several plays, the first in this order supplies it.
-CHOSEN_PLAY = ["item_in_session", "level", "location", "user_agent", "song", "artist", "length", "song_id", "artist_id"]
-# Stored songplay rows keep all of it, the day that sub-partitions each month, and their batch.
+# Stored songplay rows keep all that decides between copies of a play, the day that sub-partitions
+# each month, and their batch.
 STORED_SONGPLAYS = schemas._struct(
     *[(f.name, f.dataType) for f in schemas.SONGPLAYS.fields], ("item_in_session", schemas.I), ("song", schemas.S),
     ("artist", schemas.S), ("length", schemas.D), ("day", schemas.I), ("batch", schemas.L),
@@ -106,11 +105,8 @@ def read_songplays(spark: SparkSession, table_path: str) -> DataFrame:
     """
     if not _exists(spark, table_path):
         return spark.createDataFrame([], schemas.SONGPLAYS)
-    keys = ["start_time", "user_id", "session_id", "year", "month"]
-    picked = read_back(spark, table_path, STORED_SONGPLAYS).groupBy(*keys).agg(
-        F.min("songplay_id").alias("songplay_id"), F.min(F.struct(*CHOSEN_PLAY)).alias("_p")
-    )
-    return picked.select("songplay_id", *keys, "_p.*").select(*schemas.SONGPLAYS.fieldNames())
+    day = F.col("year").cast("long") * 10000 + F.col("month") * 100 + F.col("day")
+    return star.plays_once(read_back(spark, table_path, STORED_SONGPLAYS), "batch", day)
 
 
 # ---- user dimension ------------------------------------------------------------------------

@@ -72,6 +72,22 @@ def test_tied_plays_give_the_same_row_in_one_batch_or_two(spark):
     assert found == [[(0, "S9")]] * 3
 
 
+def test_plays_of_a_day_that_one_batch_gave_are_not_shuffled(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "songplays")
+    songs = stage_song_catalog(golden_songs(spark))
+    first = dict(zip(NAMES, GOLDEN_EVENTS[0]))
+
+    def add(batch: int, *days: int) -> str:
+        rows = [tuple({**first, "ts": first["ts"] + day * 86_400_000}.values()) for day in days]
+        merge_songplays_batch(_batch(spark, rows), batch, songs, table)
+        return streaming.read_songplays(spark, table)._jdf.queryExecution().executedPlan().toString()
+
+    add(0, 0, 1)
+    assert "Exchange" not in add(1, 2)
+    assert "Exchange" in add(2, 2, 3)
+    assert streaming.read_songplays(spark, table).count() == 4
+
+
 def test_a_batch_leaves_the_files_of_earlier_ones_alone(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "songplays")
     songs = stage_song_catalog(golden_songs(spark))

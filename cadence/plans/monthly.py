@@ -23,8 +23,6 @@ from cadence.sources import stage_event_log, stage_song_catalog
 
 KEYS = ["start_time", "user_id", "session_id"]
 PARTITIONS = ["year", "month", "folder"]
-# Of a play that several folders gave, the first in this order supplies the row.
-CHOSEN = ["item_in_session", "level", "location", "user_agent", "song", "artist", "length", "song_id", "artist_id"]
 STORED = schemas._struct(
     *[(f.name, f.dataType) for f in schemas.SONGPLAYS.fields], ("item_in_session", schemas.I), ("song", schemas.S),
     ("artist", schemas.S), ("length", schemas.D), ("folder", schemas.S),
@@ -37,6 +35,10 @@ def log_folder(file_name: Column) -> Column:
     return F.when(month == "", F.lit("other")).otherwise(F.coalesce(F.translate(month, "/", "-"), F.lit("other")))
 
 
+def _day() -> Column:
+    return F.unix_date(F.to_date("start_time"))
+
+
 def _plays_by_folder(events_raw: DataFrame, songs_raw: DataFrame, first_id: int) -> DataFrame:
     plays = star.plays(stage_event_log(events_raw)).withColumn("folder", log_folder(F.col("file_name")))
     rows = star.numbered_plays(plays, stage_song_catalog(songs_raw), "folder", first_id=first_id)
@@ -53,11 +55,7 @@ def write_songplays(events_raw: DataFrame, songs_raw: DataFrame, table_path: str
 
 def read_songplays(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored fact, each play once. A filter on year and month reaches the partitions."""
-    keys = [*KEYS, "year", "month"]
-    picked = read_back(spark, table_path, STORED).groupBy(*keys).agg(
-        F.min("songplay_id").alias("songplay_id"), F.min(F.struct(*CHOSEN)).alias("_p")
-    )
-    return picked.select("songplay_id", *keys, "_p.*").select(*schemas.SONGPLAYS.fieldNames())
+    return star.plays_once(read_back(spark, table_path, STORED), "folder", _day())
 
 
 @intermediates_removed()
@@ -79,6 +77,10 @@ def restage_folder(spark: SparkSession, events_raw: DataFrame, songs_raw: DataFr
     months = reduce(or_, [F.col("year").eqNullSafe(r["year"]) & F.col("month").eqNullSafe(r["month"]) for r in touched])
     known = stored.where(months).groupBy(*[F.col(k).alias(f"_{k}") for k in KEYS]).agg(F.min("songplay_id").alias("_id"))
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEYS])
-    numbered = given.join(known, same, "left").withColumn("songplay_id", F.coalesce("_id", "songplay_id"))
-    refresh_partitions(materialize(numbered.select(*STORED.fieldNames()), "numbered-plays"), table_path, PARTITIONS, touched)
+    # Plays of days that the table holds nothing of are new without being looked up.
+    held = star.on_days(_day(), [r["day"] for r in stored.where(months).select(_day().alias("day")).distinct().collect()])
+    found = given.where(held).join(known, same, "left").withColumn("songplay_id", F.coalesce("_id", "songplay_id"))
+    numbered = materialize(given.where(~held).unionByName(found.select(*given.columns)), "numbered-plays")
+    # A folder has plays in few months, so that each task writes few files as it is.
+    refresh_partitions(numbered, table_path, PARTITIONS, touched, rebalance=False)
     return read_songplays(spark, table_path).where(months)

@@ -66,6 +66,14 @@ def test_a_month_staged_again_replaces_only_its_own_plays(spark):
     assert untouched <= files_below(path)
 
 
+def test_plays_of_a_day_that_one_folder_gave_are_not_shuffled(spark):
+    songs, path = golden_songs(spark), new_root() + "/songplays"
+    monthly.write_songplays(events(spark, (NOVEMBER_1, 1, "free", "2018/11"), (DECEMBER_1, 2, "free", "2018/12")), songs, path)
+    read = monthly.read_songplays(spark, path)
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
+    assert {r.user_id for r in read.collect()} == {1, 2}
+
+
 def test_deliveries_add_new_rows_and_levels_follow_play_order(spark):
     root, songs = new_root(), golden_songs(spark)
     first = events(spark, (DECEMBER_1, 1, "paid", "2018/12"), (DECEMBER_1 + 1, 2, "free", "2018/12"))

@@ -23,6 +23,7 @@ from cadence.functions import calendar_parts, epoch_day, epoch_to_second, epoch_
 from cadence.functions.time import truncate_to_second
 from cadence.operators import pick_per_key, surrogate_key
 from cadence.schemas import SONGPLAYS
+from cadence.sinks.files import materialize
 
 PLAY_PAGE = "NextSong"
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
@@ -206,13 +207,39 @@ def numbered_plays(play_rows: DataFrame, songs: DataFrame, *more_keys: str, firs
     """:func:`distinct_plays` with their songs, numbered from ``first_id`` in key order; of the
     columns that aren't keys, only ``kept`` if given.
 
-    Songs are found before copies of a play are dropped, so that the ranges of the numbering
-    serve for that too and the plays, with their long texts, are shuffled once less."""
+    Plays are shuffled once with their long texts, into the ranges of the numbering. Their songs
+    are found from short digests and meet them there."""
     keys = [*PLAY_KEYS, *more_keys]
-    found = resolve_songs(play_rows.where(F.col("user_id").isNotNull()).select(*keys, *PLAY_VALUES), songs)
-    # The ids follow from the song, so they never decide which play comes first.
-    values = [*PLAY_VALUES, "song_id", "artist_id"]
-    return surrogate_key(found, keys, "songplay_id", first_id, per_key=lambda rows: _first_per_key(rows, keys, values).select(*keys, *(kept or values)))
+    rows = _plays_and_songs(play_rows.where(F.col("user_id").isNotNull()), songs, keys)
+    return surrogate_key(rows, keys, "songplay_id", first_id, per_key=lambda ranges: _first_with_song(ranges, keys).select(*keys, *(kept or [*PLAY_VALUES, "song_id", "artist_id"])))
+
+
+def plays_with_songs(play_rows: DataFrame, songs: DataFrame) -> DataFrame:
+    """:func:`distinct_plays` with the song_id and artist_id of the song that each names, if any."""
+    rows = _plays_and_songs(play_rows.where(F.col("user_id").isNotNull()), songs, PLAY_KEYS)
+    return _first_with_song(rows.repartition(*PLAY_KEYS), PLAY_KEYS)
+
+
+def _plays_and_songs(play_rows: DataFrame, songs: DataFrame, keys: list[str]) -> DataFrame:
+    """The plays (``_play``) and, in rows of their own, the catalog songs found for them
+    (``_found``), both with the ``keys`` of the play and a digest ``_song`` of the song it names.
+
+    Each user's plays are stored side by side: their location and user agent repeat, so that
+    they take little room in the files and in the shuffle that follows."""
+    plays = materialize(play_rows.select(*keys, *PLAY_VALUES).sortWithinPartitions("user_id", "ts"), "plays")
+    heard, listed = ["song", "artist", "length"], ["title", "artist_name", "duration"]
+    # Two digests of 64 bits, so that different songs don't meet.
+    digests = [[F.xxhash64(*names).alias("_song"), F.xxhash64(F.lit(1), *names).alias("_check")] for names in (heard, listed)]
+    lookup = catalog_lookup(songs).select(*digests[1], F.struct("song_id", "artist_id").alias("_found"))
+    found = plays.dropna(subset=["song", "artist"]).where("length IS NOT NULL").select(*keys, *digests[0]).join(lookup, ["_song", "_check"])
+    return plays.select(*keys, digests[0][0], F.struct(*PLAY_VALUES).alias("_play")).unionByName(found.drop("_check"), allowMissingColumns=True)
+
+
+def _first_with_song(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first play of each key in ``rows`` of :func:`_plays_and_songs`, with its song."""
+    each = rows.groupBy(*keys, "_song").agg(F.min("_play").alias("_play"), F.min("_found").alias("_found"))
+    first = each.groupBy(*keys).agg(F.min(F.struct("_play", "_found")).alias("_p"))
+    return first.select(*keys, "_p._play.*", "_p._found.song_id", "_p._found.artist_id")
 
 
 def on_days(day: Column, days: Sequence[int | None]) -> Column:
@@ -220,6 +247,14 @@ def on_days(day: Column, days: Sequence[int | None]) -> Column:
     return F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
 
 
+def by_shared_day(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those that start on a UTC day that ``stored`` has rows of, and all
+    others, which are new to it without being looked up."""
+    day = F.unix_date(F.to_date("start_time"))
+    shared = on_days(day, [r["day"] for r in stored.select(day.alias("day")).distinct().collect()])
+    return rows.where(shared), rows.where(~shared)
+
+
 def plays_once(stored: DataFrame, source: str, day: Column) -> DataFrame:
     """The songplay columns of ``stored``, each play once: with its smallest id, and the values of
     its first row by ``PLAY_VALUES``.
@@ -252,12 +287,12 @@ def fact_songplays(play_rows: DataFrame, songs: DataFrame, id_start=0, numbered:
     """The default songplay fact (see module docstring).
 
     With ``numbered=False`` the ``songplay_id`` column is null: reports that only count
-    plays then skip the range shuffle and the intermediate write that numbering needs.
+    plays then skip the ranges that numbering needs, and writing them.
     """
     if numbered:
         rows = numbered_plays(play_rows, songs, first_id=id_start, kept=FACT_VALUES)
     else:
-        rows = resolve_songs(distinct_plays(play_rows), songs).withColumn("songplay_id", F.lit(None).cast("long"))
+        rows = plays_with_songs(play_rows, songs).withColumn("songplay_id", F.lit(None).cast("long"))
     return _fact_columns(rows.withColumn("start_time", epoch_to_timestamp("ts")), "ts")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from cadence.plans import star
+from cadence.schemas import RAW_EVENT_LOG
 from cadence.sources import stage_event_log, stage_song_catalog
 
-from .fixtures import golden_events, golden_songs
+from .fixtures import _event, golden_events, golden_songs
 
 
 def _inputs(spark):
@@ -69,3 +70,30 @@ def test_user_history_runs(spark):
     runs = sorted(star.dim_users_history(plays).collect(), key=lambda r: (r.user_id, r.valid_from))
     assert [(r.user_id, r.level, r.is_current) for r in runs] == [(1, "free", False), (1, "paid", True), (2, "free", True)]
     assert runs[0].valid_to == runs[1].valid_from
+
+
+def test_a_play_takes_the_song_of_its_first_copy(spark):
+    # Made-up copies of one play that name different songs, and a play without a song.
+    copies = [
+        _event(1546214400000, "1", 10, 1, "NextSong", "Ann", "free", "North", "Tide", 200.1),
+        _event(1546214400000, "1", 10, 0, "NextSong", "Ann", "free", "South", "Ember", 150.0),
+        _event(1546214400000, "1", 11, 0, "NextSong", "Ann", "free", None, None, None),
+    ]
+    plays, songs = star.plays(stage_event_log(spark.createDataFrame(copies, RAW_EVENT_LOG))), stage_song_catalog(golden_songs(spark))
+    for numbered in (True, False):
+        rows = star.fact_songplays(plays, songs, numbered=numbered).collect()
+        assert sorted((r.session_id, r.song_id, r.artist_id) for r in rows) == [(10, "S3", "A2"), (11, None, None)]
+
+
+def test_songs_are_found_without_moving_the_long_texts_of_plays(spark):
+    plays, songs = _inputs(spark)
+    plan = star._plays_and_songs(plays, songs, star.PLAY_KEYS)._jdf.queryExecution().executedPlan().toString()
+    assert "user_agent" in plan and "Join" in plan
+    assert "user_agent" not in plan[plan.index("Join"):]
+
+
+def test_only_plays_of_shared_days_are_looked_up(spark):
+    rows = spark.sql("SELECT id, CAST(t AS TIMESTAMP) AS start_time FROM VALUES (1, '2018-12-01 23:59:59'), (2, '2018-12-02 00:00:00'), (3, NULL) AS v(id, t)")
+    shared, others = star.by_shared_day(rows, rows.where("id = 2"))
+    assert ([r.id for r in shared.collect()], sorted(r.id for r in others.collect())) == ([2], [1, 3])
+    assert sorted(r.id for r in star.by_shared_day(rows, rows.where("id > 1"))[0].collect()) == [2, 3]

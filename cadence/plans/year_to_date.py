@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from cadence.sinks import materialize
 from cadence.sinks.versions import VersionedTable
 
 REPORT = "delivery int, rows_added long, rows_changed long, row_count long"
@@ -36,16 +37,30 @@ class YearToDateTable:
         columns in order is taken. Rows without a key are left out.
         """
         number = F.lit(self.table.current + 1)
-        values = [c for c in self.columns if c != self.key]
-        given = delivery.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.min(F.struct(*values)).alias("_new"))
-        held = self.read().select(self.key, F.struct(*values).alias("_old"), "added_in", "changed_in")
-        both = given.join(held, self.key, "full_outer")
-        changed = F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old"))
-        merged = both.select(
-            self.key, F.coalesce("_new", "_old").alias("_row"), F.coalesce("added_in", number).alias("added_in"),
-            F.when(changed, number).otherwise(F.col("changed_in")).alias("changed_in"),
-        )
-        self.table.publish(lambda: merged.select(self.key, "_row.*", "added_in", "changed_in"))
+        self.table.publish(lambda: self._merged(delivery.where(F.col(self.key).isNotNull()), number))
         added = F.col("added_in") == number
         counts = self.read().agg(F.count_if(added), F.count_if(~added & (F.col("changed_in") == number)), F.count(F.lit(1))).first()
         return self.spark.createDataFrame([(self.table.current, *counts)], REPORT)
+
+    def _merged(self, delivery: DataFrame, number: Column) -> DataFrame:
+        """The stored records after ``delivery``.
+
+        A digest tells whether a record has changed, so stored values are only moved for records
+        that the delivery lacks, and a delivery that repeats all of them moves none."""
+        values = [c for c in self.columns if c != self.key]
+        given = delivery.groupBy(self.key).agg(F.min(F.struct(*values)).alias("_new")).select(self.key, "_new.*")
+        stored = self.read()
+        held = stored.select(self.key, _digest(values).alias("_old"), "added_in", "changed_in")
+        changed = ~_digest(values).eqNullSafe(F.col("_old"))
+        merged = given.join(held, self.key, "left").select(
+            *self.columns, F.coalesce("added_in", number).alias("added_in"), F.when(changed, number).otherwise(F.col("changed_in")).alias("changed_in")
+        )
+        lacking = materialize(stored.select(self.key).join(delivery.select(self.key), self.key, "left_anti"), "lacking-records")
+        return merged.unionByName(stored.join(lacking, self.key, "left_semi"))
+
+
+def _digest(columns: list[str]) -> Column:
+    """128 bits that stand for the values of ``columns``. Hashes pass over missing values, so
+    these are named beside them."""
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.struct(F.xxhash64(missing, *columns), F.xxhash64(F.lit(1), missing, *columns))

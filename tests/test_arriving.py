@@ -8,6 +8,7 @@ import tempfile
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.plans import star
@@ -126,3 +127,15 @@ def test_compaction_keeps_rows_and_open_queries(spark):
     assert [tuple(r) for r in table.compact(["id"]).where("month = 11").collect()] == [(2018, 11, 21, 2, 1)]
     table.remove_replaced()
     assert table.read().count() == len(rows) + 1
+
+
+def test_a_delivery_moves_stored_values_only_of_records_that_it_lacks(spark):
+    # Made-up records: one is left out of the second delivery, one has a value move to another column.
+    columns = "id long, a string, b string"
+    table = YearToDateTable(spark, _folder(), spark.createDataFrame([], columns).schema, "id")
+    table.merge(spark.createDataFrame([(1, "x", None), (2, "y", "z"), (3, None, None)], columns))
+    second = spark.createDataFrame([(1, None, "x"), (3, None, None), (4, "n", None)], columns)
+    assert tuple(table.merge(second).first()) == (2, 1, 1, 4)
+    assert sorted(map(tuple, table.read().collect())) == [(1, None, "x", 1, 2), (2, "y", "z", 1, 1), (3, None, None, 1, 1), (4, "n", None, 2, 2)]
+    plan = table._merged(second, F.lit(3))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan

@@ -333,13 +333,15 @@ def users_level_upsert(spark: SparkSession, target: DataFrame, batch_plays: Data
 def songplays_append(spark: SparkSession, table_path: str, batch_fact: DataFrame) -> DataFrame:
     """Append the batch's plays whose key is not yet in the fact, numbering them after the
     largest existing id in key order. Existing partitions are not rewritten, and keys are
-    compared only with those of the months that the batch has plays in."""
+    compared only on days that both have plays of."""
     current = read_back(spark, table_path, schemas.SONGPLAYS)
     keys = ["start_time", "user_id", "session_id"]
     batch = materialize(batch_fact, "batch")
     months = batch.select("year", "month").distinct().collect()
     touched = reduce(or_, [(F.col("year") == m["year"]) & (F.col("month") == m["month"]) for m in months], F.lit(False))
-    new = batch.join(current.where(touched).select(*keys), keys, "left_anti")
+    stored = current.where(touched).select(*keys)
+    shared, others = star.by_shared_day(batch, stored)
+    new = others.unionByName(shared.join(stored, keys, "left_anti"))
     start = current.agg(F.max("songplay_id")).first()[0]
     first_id = 0 if start is None else int(start) + 1
     numbered = surrogate_key(new.drop("songplay_id"), keys, "songplay_id", first_id)

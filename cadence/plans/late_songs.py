@@ -28,7 +28,7 @@ def match_late_songs(spark: SparkSession, table_path: str, play_rows: DataFrame,
     new_song_id and new_artist_id; the same songs given again change nothing.
     """
     stored = read_back(spark, table_path, schemas.SONGPLAYS)
-    found = star.resolve_songs(star.distinct_plays(play_rows), new_songs).where("song_id IS NOT NULL")
+    found = star.plays_with_songs(play_rows, new_songs).where("song_id IS NOT NULL")
     found = found.select(epoch_to_timestamp("ts").alias("_start"), F.col("user_id").alias("_user"), F.col("session_id").alias("_session"), F.col("song_id").alias("new_song_id"), F.col("artist_id").alias("new_artist_id"))
     same = F.col("start_time").eqNullSafe(F.col("_start")) & (F.col("user_id") == F.col("_user")) & F.col("session_id").eqNullSafe(F.col("_session"))
     better = F.col("song_id").isNull() | (F.col("new_song_id") < F.col("song_id"))
@@ -41,5 +41,6 @@ def match_late_songs(spark: SparkSession, table_path: str, play_rows: DataFrame,
         is_new = F.col("new_song_id").isNotNull()
         updated = {c: F.when(is_new, F.col(f"new_{c}")).otherwise(F.col(c)) for c in ("song_id", "artist_id")}
         with set_aside(rows.withColumns(updated).select(*schemas.SONGPLAYS.fieldNames()), "songplays") as held:
-            replace_partitions(held, table_path, PARTITIONS)
+            # Files are read together until a task has enough to write: there are few of those.
+            replace_partitions(held, table_path, PARTITIONS, rebalance=False)
     return changes.select(*KEYS, "old_song_id", "new_song_id", "new_artist_id")

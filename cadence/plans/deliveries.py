@@ -65,13 +65,16 @@ def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _new_rows(rows: DataFrame, stored: DataFrame, keys: list[str], partitions: list[str]) -> DataFrame:
-    """The rows whose key isn't stored; only the partitions that they fall in are compared."""
+    """The rows whose key isn't stored; in partitioned tables, only days that both have are compared."""
+    others = None
     if partitions:
         touched = rows.select(*partitions).distinct().collect()
         inside = [reduce(and_, [F.col(c).eqNullSafe(r[c]) for c in partitions]) for r in touched]
         stored = stored.where(reduce(or_, inside, F.lit(False)))
+        rows, others = star.by_shared_day(rows, stored)
     held = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    return rows.join(held, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti")
+    new = rows.join(held, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti")
+    return new if others is None else others.unionByName(new)
 
 
 @intermediates_removed()

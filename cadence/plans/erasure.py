@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.sinks import intermediates_removed, materialize
 from cadence.sinks.files import refresh_partitions, set_aside
@@ -43,7 +44,8 @@ def erase_users(spark: SparkSession, tables: Mapping[str, UserTable], user_ids:
             if gone:
                 touched = spark.createDataFrame([tuple(r[c] for c in table.partition_by) for r in counts], rows.select(*table.partition_by).schema)
                 same = [rows[c].eqNullSafe(touched[c]) for c in table.partition_by]
-                left = rows.join(touched, same, "left_semi").join(ids, "user_id", "left_anti").select(*rows.columns)
+                # Broadcast, since Spark can't tell that it is small and would shuffle the table.
+                left = rows.join(F.broadcast(touched), same, "left_semi").join(ids, "user_id", "left_anti").select(*rows.columns)
                 with set_aside(left, name) as kept:
                     refresh_partitions(kept, table.path, table.partition_by, counts)
         else:

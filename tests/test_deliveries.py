@@ -144,6 +144,21 @@ def test_erased_users_are_in_no_file(spark):
         assert sorted(r.v for r in spark.read.parquet(f"{root}/{name}").collect()) == ["d", "e"]
 
 
+def test_erasure_finds_the_rows_that_stay_without_shuffling_them(spark, monkeypatch):
+    plans = []
+
+    def noted(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return set_aside(rows, label)
+
+    monkeypatch.setattr(erasure, "set_aside", noted)
+    path = f"{new_root()}/parts"
+    write_table(spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "user_id int, part int"), path, partition_by=["part"])
+    table = erasure.UserTable(lambda: spark.read.schema("user_id int, part int").parquet(path), path=path, partition_by=["part"])
+    assert tuple(erasure.erase_users(spark, {"parts": table}, spark.createDataFrame([(1,)], "user_id int")).first()) == ("parts", 3, 1, 2)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_erasure_leaves_no_copy_of_the_erased(spark):
     from cadence.session import shared_folder
 

@@ -31,6 +31,8 @@ PLAY_ORDER = ["ts", "session_id", "item_in_session"]
 PLAY_KEYS = ["ts", "user_id", "session_id"]
 # What a play key takes from its play; of several plays, the first in this order supplies it.
 PLAY_VALUES = ["item_in_session", "level", "location", "user_agent", "song", "artist", "length"]
+# What names the song of a play.
+HEARD = ["song", "artist", "length"]
 # All that the star tables take from plays.
 PLAY_COLUMNS = [*PLAY_KEYS, *PLAY_VALUES, "first_name", "last_name", "gender"]
 
@@ -222,22 +224,25 @@ def plays_with_songs(play_rows: DataFrame, songs: DataFrame) -> DataFrame:
 
 def _plays_and_songs(play_rows: DataFrame, songs: DataFrame, keys: list[str]) -> DataFrame:
     """The plays (``_play``) and, in rows of their own, the catalog songs found for them
-    (``_found``), both with the ``keys`` of the play and a digest ``_song`` of the song it names.
-
-    Each user's plays are stored side by side: their location and user agent repeat, so that
-    they take little room in the files and in the shuffle that follows."""
-    plays = materialize(play_rows.select(*keys, *PLAY_VALUES).sortWithinPartitions("user_id", "ts"), "plays")
-    heard, listed = ["song", "artist", "length"], ["title", "artist_name", "duration"]
+    (``_found``) with a digest ``_song`` of the song that the play names, both with the ``keys`` of
+    the play.
+
+    Plays with the same user agent and location are stored side by side, those of a user too. Each
+    range of the shuffle that follows takes few plays of any one user, but many of a user agent, so
+    that these long texts take little room there and in the files."""
+    plays = materialize(play_rows.select(*keys, *PLAY_VALUES).sortWithinPartitions("user_agent", "location", "user_id", "ts"), "plays")
+    listed = ["title", "artist_name", "duration"]
     # Two digests of 64 bits, so that different songs don't meet.
-    digests = [[F.xxhash64(*names).alias("_song"), F.xxhash64(F.lit(1), *names).alias("_check")] for names in (heard, listed)]
+    digests = [[F.xxhash64(*names).alias("_song"), F.xxhash64(F.lit(1), *names).alias("_check")] for names in (HEARD, listed)]
     lookup = catalog_lookup(songs).select(*digests[1], F.struct("song_id", "artist_id").alias("_found"))
     found = plays.dropna(subset=["song", "artist"]).where("length IS NOT NULL").select(*keys, *digests[0]).join(lookup, ["_song", "_check"])
-    return plays.select(*keys, digests[0][0], F.struct(*PLAY_VALUES).alias("_play")).unionByName(found.drop("_check"), allowMissingColumns=True)
+    return plays.select(*keys, F.struct(*PLAY_VALUES).alias("_play")).unionByName(found.drop("_check"), allowMissingColumns=True)
 
 
 def _first_with_song(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The first play of each key in ``rows`` of :func:`_plays_and_songs`, with its song."""
-    each = rows.groupBy(*keys, "_song").agg(F.min("_play").alias("_play"), F.min("_found").alias("_found"))
+    song = F.coalesce("_song", F.xxhash64(*[f"_play.{c}" for c in HEARD]))
+    each = rows.withColumn("_song", song).groupBy(*keys, "_song").agg(F.min("_play").alias("_play"), F.min("_found").alias("_found"))
     first = each.groupBy(*keys).agg(F.min(F.struct("_play", "_found")).alias("_p"))
     return first.select(*keys, "_p._play.*", "_p._found.song_id", "_p._found.artist_id")
 

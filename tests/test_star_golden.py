@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cadence.plans import star
 from cadence.schemas import RAW_EVENT_LOG
 from cadence.sources import stage_event_log, stage_song_catalog
@@ -92,6 +94,15 @@ def test_songs_are_found_without_moving_the_long_texts_of_plays(spark):
     assert "user_agent" not in plan[plan.index("Join"):]
 
 
+def test_plays_with_equal_long_texts_are_side_by_side(spark):
+    # Made-up plays of eight users, who live in two places by turns.
+    lines = [_event(1546214400000 + i, str(i), i, 0, "NextSong", "Ann", "free", "North", "Tide", 200.1) for i in range(8)]
+    plays = star.plays(stage_event_log(spark.createDataFrame(lines, RAW_EVENT_LOG).coalesce(1)))
+    plays = plays.withColumn("location", F.expr("IF(user_id % 2 = 0, 'North', 'South')"))
+    rows = star._plays_and_songs(plays, stage_song_catalog(golden_songs(spark)), star.PLAY_KEYS)
+    assert [r.location for r in rows.select("_play.location").dropna().collect()] == ["North"] * 4 + ["South"] * 4
+
+
 def test_only_plays_of_shared_days_are_looked_up(spark):
     rows = spark.sql("SELECT id, CAST(t AS TIMESTAMP) AS start_time FROM VALUES (1, '2018-12-01 23:59:59'), (2, '2018-12-02 00:00:00'), (3, NULL) AS v(id, t)")
     shared, others = star.by_shared_day(rows, rows.where("id = 2"))
